@@ -70,16 +70,16 @@ def curate_source(spark: SparkSession, pings: DataFrame, target: str | None = No
     """Round, time-partition and append ``pings`` to the curated table at
     ``target``, then overwrite the heatmap at '<target>_heatmap'.
 
-    The heatmap is computed from the curated table as written, through a
-    column-pruned scan, instead of re-running the projection or caching it.
+    The heatmap is computed from the source through a column-pruned scan of
+    three columns, which stays cheap at any size and does not depend on how
+    many files the curated layout produced.
     """
     target = target or fresh_location(spark, "curated")
     curated = curation.curate(pings, precision)
     sinks.write_curated(curated.select(*schemas.CURATED.fieldNames()), target,
                         partitions=partitions)
-    written = sinks.read_curated(spark, target)
-    sinks.write_heatmap(curation.intersection_heatmap(written, precision, rounded=True), target)
-    return written
+    sinks.write_heatmap(curation.intersection_heatmap(pings, precision), target)
+    return sinks.read_curated(spark, target)
 
 
 def curated_rows(spark: SparkSession, root: str, precision: int = 3) -> DataFrame:

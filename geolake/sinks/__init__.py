@@ -12,6 +12,47 @@ from geolake import schemas
 from geolake.operators.skew import spread_for_write
 
 MAX_RECORDS_PER_FILE = 500_000
+# Most directories whose row counts may be broadcast when planning writers.
+MAX_BROADCAST_DIRECTORIES = 1_000_000
+
+
+def plan_writers(df: DataFrame, partition_cols: Sequence[str], rows_per_writer: int,
+                 salt_by: str | Sequence[str] | None = "ping_id",
+                 partitions: int | None = None) -> DataFrame:
+    """Shuffle rows so each output directory gets ceil(rows / rows_per_writer)
+    writer tasks: a small directory is written by one task (one file) and a
+    hot one by many, in parallel.
+
+    Rows per directory are counted first; that table has one row per
+    directory, and it is broadcast only when its size is checked to be
+    under ``MAX_BROADCAST_DIRECTORIES``. A row's writer slot is a hash of
+    ``salt_by`` (or of the whole row), so a retried task gets the same rows.
+    """
+    from pyspark.sql import functions as F
+
+    cols = list(partition_cols)
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
+    counts = counts.select(*[F.col(c).alias(f"__k_{c}") for c in cols],
+                           F.ceil(F.col("__rows") / F.lit(rows_per_writer)).cast("int").alias("__writers"))
+    n_dirs = counts.count()
+    if n_dirs <= MAX_BROADCAST_DIRECTORIES:
+        counts = F.broadcast(counts)
+    cond = [df[c].eqNullSafe(counts[f"__k_{c}"]) for c in cols]
+    joined = df.join(counts, cond, "inner")
+    by = [F.col(c) for c in ([salt_by] if isinstance(salt_by, str) else (salt_by or df.columns))]
+    slot = F.pmod(F.xxhash64(*by), F.col("__writers")).cast("int")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return joined.select(*[df[c] for c in df.columns], slot.alias("__slot")) \
+        .repartition(n, *[F.col(c) for c in cols], F.col("__slot")).drop("__slot")
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
+                      max_records: int = MAX_RECORDS_PER_FILE, mode: str = "append",
+                      salt_by: str | Sequence[str] | None = "ping_id") -> None:
+    """Partitioned Parquet write with planned writers and a row cap per file."""
+    planned = plan_writers(df, partition_cols, max_records, salt_by)
+    (planned.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_records).partitionBy(*partition_cols).parquet(path))
 
 
 def heatmap_path(curated_path: str) -> str:
@@ -38,13 +79,12 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
     layouts are never mixed in one table. Files hold at most ``max_records``
     rows; the table is never partitioned by intersection.
 
-    Rows reach the writers through a ``rebalance`` on the partition columns:
-    adaptive execution keeps a small directory in one task (few files) and
-    splits a hot directory into advisory-size pieces, so it gets many
-    writers. With ``partitions`` set, rows are instead hash-spread over that
-    many tasks by partition values and a salt of ``ping_id``
-    (``spread_for_write``), which gives a hot directory up to ``buckets``
-    writers whatever its size.
+    Writers are planned from the rows per directory (``plan_writers``): a
+    small directory is written by one task and a hot one by
+    ceil(rows / max_records) tasks. With ``partitions`` set, rows are
+    instead hash-spread over that many tasks by partition values and a salt
+    of ``ping_id`` (``spread_for_write``), which gives a hot directory up to
+    ``buckets`` writers whatever its size.
     """
     spark = df.sparkSession
     existing = _existing_columns(spark, path)
@@ -55,7 +95,7 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
     if partitions:
         out = spread_for_write(out, partitions, buckets, partition_cols=cols)
     else:
-        out = out.hint("rebalance", *cols)
+        out = plan_writers(out, cols, max_records)
     writer = out
     if batch_id is not None:
         writer = out.withColumn("batch_id", F.lit(str(batch_id)))
