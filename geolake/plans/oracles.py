@@ -176,3 +176,154 @@ SELECT q.secret_id, q.version, q.predecessor_version, q.promoted_at
 FROM q WHERE predecessor_version IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM r WHERE r.secret_id = q.secret_id AND r.version = q.version)
 """
+
+# Accepted event-time text: date, 'T' or one space, hh:mm:ss, an optional
+# fraction, then optionally 'Z' or a +hh:mm / -hh:mm offset (none means UTC).
+EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-](\d{2}):(\d{2}))?$"
+
+# Pings with the parsed UTC event time and coordinates rounded to 3 places.
+# Clock fields out of range, impossible dates and offsets beyond 18 hours
+# give a null time; fractions beyond microseconds are truncated.
+PARSED_PINGS_CTE = f"""
+m AS (SELECT *, regexp_extract(event_ts, '{EVENT_TIME_PATTERN}',
+                               ['d', 'hh', 'mi', 'ss', 'fr', 'z', 'oh', 'om']) AS parts
+      FROM pings),
+parsed AS (
+  SELECT * EXCLUDE (parts),
+    CASE WHEN regexp_matches(event_ts, '{EVENT_TIME_PATTERN}')
+          AND TRY_CAST(parts.hh AS INTEGER) <= 23 AND TRY_CAST(parts.mi AS INTEGER) <= 59
+          AND TRY_CAST(parts.ss AS INTEGER) <= 59
+          AND coalesce(TRY_CAST(parts.oh AS INTEGER), 0) * 60 + coalesce(TRY_CAST(parts.om AS INTEGER), 0) <= 1080
+          AND coalesce(TRY_CAST(parts.om AS INTEGER), 0) <= 59
+         THEN timezone('UTC', TRY_CAST(parts.d || 'T' || parts.hh || ':' || parts.mi || ':' || parts.ss
+                || '.' || rpad(substr(parts.fr, 2, 6), 6, '0')
+                || CASE WHEN parts.z IN ('', 'Z') THEN '+00:00' ELSE parts.z END AS TIMESTAMPTZ))
+    END AS event_time,
+    CAST(round(CAST(lat AS DECIMAL(18,7)), 3) AS DOUBLE) AS round_lat,
+    CAST(round(CAST(lon AS DECIMAL(18,7)), 3) AS DOUBLE) AS round_lon,
+    round(CAST(lat AS DECIMAL(18,7)), 3) AS dec_lat,
+    round(CAST(lon AS DECIMAL(18,7)), 3) AS dec_lon
+  FROM m)
+"""
+
+# Every ping with its parsed UTC event time, date and hour.
+EVENT_TIME_PARTS_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT ping_id, received_at, event_ts, event_time, CAST(event_time AS DATE) AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS event_hour
+FROM parsed
+"""
+
+# The curated rows: every ping, coordinates rounded, UTC event date and hour.
+CURATED_ROWS_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT ping_id, device_id, intersection_id, region, round_lat AS lat, round_lon AS lon, event_ts,
+       received_at, speed_kmh, heading, source_key, CAST(event_time AS DATE) AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS event_hour
+FROM parsed
+"""
+
+# Curated rows as placed for writing (the columns the layout step keeps).
+SPREAD_ROWS_SQL = f"""
+SELECT ping_id, intersection_id, region, lat, lon, received_at, event_date, event_hour
+FROM ({CURATED_ROWS_SQL})
+"""
+
+# Curated rows as clustered by location.
+CLUSTERED_ROWS_SQL = f"""
+SELECT ping_id, region, lat, lon, event_date, event_hour FROM ({CURATED_ROWS_SQL})
+"""
+
+# Curated rows as compacted.
+COMPACTED_ROWS_SQL = f"""
+SELECT ping_id, region, lat, lon, received_at, event_date, event_hour FROM ({CURATED_ROWS_SQL})
+"""
+
+# Curated rows inside the box lat 41.400..41.460, lon -80.300..-80.200 and
+# the event-time window [2026-03-10, 2026-03-11) UTC.
+BBOX_WINDOW_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT ping_id, received_at, intersection_id, round_lat AS lat, round_lon AS lon,
+       CAST(event_time AS DATE) AS event_date, CAST(hour(event_time) AS INTEGER) AS event_hour
+FROM parsed
+WHERE round_lat BETWEEN 41.400 AND 41.460 AND round_lon BETWEEN -80.300 AND -80.200
+  AND event_time >= TIMESTAMP '2026-03-10 00:00:00' AND event_time < TIMESTAMP '2026-03-11 00:00:00'
+"""
+
+# Rows, distinct intersections and the hottest intersection's rows per
+# curated partition directory.
+CURATED_PARTITIONS_SQL = f"""
+WITH per_ix AS (
+  SELECT region, event_date, event_hour, intersection_id, count(*) AS n
+  FROM ({CURATED_ROWS_SQL}) GROUP BY ALL)
+SELECT region, event_date, event_hour, CAST(sum(n) AS BIGINT) AS row_count,
+       count(intersection_id) AS intersections, max(n) AS top_rows
+FROM per_ix GROUP BY ALL
+"""
+
+# Lateness of receipt per cleaned region and UTC event day.
+LATE_PINGS_SQL = f"""
+WITH {PARSED_PINGS_CTE},
+late AS (SELECT lower(trim(region)) AS region, CAST(event_time AS DATE) AS event_date,
+                (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS lateness
+         FROM parsed WHERE event_time IS NOT NULL)
+SELECT region, event_date, count(*) AS pings, count(*) FILTER (WHERE lateness > 3600) AS late,
+       CAST(floor(max(lateness)) AS BIGINT) AS max_lateness_s,
+       count(*) FILTER (WHERE lateness > 3600) / count(*) AS late_share
+FROM late GROUP BY ALL
+"""
+
+# Pings, distinct devices and rounded centroid per intersection and UTC hour.
+HOURLY_COUNTS_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT intersection_id, CAST(event_time AS DATE) AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS event_hour, count(*) AS ping_count,
+       count(DISTINCT device_id) AS devices,
+       CAST(avg(dec_lat) AS DOUBLE) AS centroid_lat, CAST(avg(dec_lon) AS DOUBLE) AS centroid_lon
+FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+# Volume and quality per cleaned region and UTC event day.
+REGION_DAYS_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT lower(trim(region)) AS region, CAST(event_time AS DATE) AS event_date, count(*) AS pings,
+       count(DISTINCT ping_id) AS distinct_pings, count(DISTINCT device_id) AS devices,
+       count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS null_coordinates,
+       count(*) FILTER (WHERE lat = 0 AND lon = 0) AS zero_positions,
+       avg(speed_kmh) AS mean_speed
+FROM parsed GROUP BY ALL
+"""
+
+# Defect counts per source archive.
+SOURCE_DEFECTS_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT source_key, count(*) AS pings, count(*) - count(DISTINCT ping_id) AS duplicate_rows,
+       count(*) FILTER (WHERE event_ts IS NULL) AS null_event_ts,
+       count(*) FILTER (WHERE event_ts IS NOT NULL AND event_time IS NULL) AS bad_event_ts,
+       count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS null_coordinates,
+       count(*) FILTER (WHERE lat = 0 AND lon = 0) AS zero_positions,
+       count(*) FILTER (WHERE speed_kmh < 0) AS negative_speeds,
+       count(*) FILTER (WHERE intersection_id IS NULL) AS null_intersections
+FROM parsed GROUP BY ALL
+"""
+
+# Activity per device and UTC event day.
+DEVICE_DAYS_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT device_id, CAST(event_time AS DATE) AS event_date, count(DISTINCT ping_id) AS pings,
+       min(event_time) AS first_event, max(event_time) AS last_event,
+       count(DISTINCT intersection_id) AS intersections, max(speed_kmh) AS max_speed
+FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+# Heatmap totals after merging one batch per UTC receipt date.
+CUMULATIVE_HEATMAP_SQL = f"""
+WITH {PARSED_PINGS_CTE}
+SELECT intersection_id, count(*) AS ping_count,
+       CAST(sum(dec_lat) AS DOUBLE) AS sum_lat, CAST(sum(dec_lon) AS DOUBLE) AS sum_lon,
+       CAST(sum(dec_lat) AS DOUBLE) / count(*) AS centroid_lat,
+       CAST(sum(dec_lon) AS DOUBLE) / count(*) AS centroid_lon,
+       count(DISTINCT CAST(timezone('UTC', received_at) AS DATE)) AS batches,
+       max(CAST(timezone('UTC', received_at) AS DATE)) AS last_batch
+FROM parsed GROUP BY ALL
+"""

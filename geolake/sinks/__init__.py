@@ -112,12 +112,13 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
 
 def read_curated(spark: SparkSession, path: str, batch_layout: bool = False) -> DataFrame:
     """Read a curated table back with the declared types of its partition
-    columns, so region text such as '007' is never re-typed."""
+    columns, so region text such as '007' is never re-typed, and in the
+    declared column order (a scan lists partition columns last)."""
     schema = schemas.CURATED
     if batch_layout:
         from pyspark.sql import types as T
         schema = T.StructType(schema.fields + [T.StructField("batch_id", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_heatmap(df: DataFrame, curated_path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -34,6 +35,9 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, date) and not isinstance(v, datetime):
+        # pandas turns SQL dates into midnight timestamps; compare as those.
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         listed = v.tolist()
         if not isinstance(listed, list):

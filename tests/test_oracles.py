@@ -3,6 +3,7 @@
 import pytest
 
 from geolake.plans import audit, ingest, oracles, pings, reports
+from geolake.streaming import jobs as streams
 from tests.helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
 
 CASES = [
@@ -23,6 +24,27 @@ CASES = [
     (ingest.scan_landing, oracles.LANDED_OBJECTS_SQL),
     (audit.audit_rotations, oracles.PROMOTION_LABELS_SQL),
     (audit.unrevoked_keys, oracles.UNREVOKED_KEYS_SQL),
+    (pings.add_time_partitions, oracles.EVENT_TIME_PARTS_SQL),
+    (pings.spread_for_write, oracles.SPREAD_ROWS_SQL),
+    (reports.late_ping_report, oracles.LATE_PINGS_SQL),
+    (reports.hourly_intersection_counts, oracles.HOURLY_COUNTS_SQL),
+    (reports.region_day_summary, oracles.REGION_DAYS_SQL),
+    (reports.source_quality_report, oracles.SOURCE_DEFECTS_SQL),
+    (reports.device_daily_activity, oracles.DEVICE_DAYS_SQL),
+    (reports.cumulative_heatmap, oracles.CUMULATIVE_HEATMAP_SQL),
+]
+
+# Jobs that write a partitioned table and read it back; run on the smallest
+# tables, since every (region, date, hour) directory costs a file.
+WRITING_CASES = [
+    (pings.curate_pings, oracles.CURATED_ROWS_SQL),
+    (pings.write_curated, oracles.CURATED_ROWS_SQL),
+    (pings.cluster_by_location, oracles.CLUSTERED_ROWS_SQL),
+    (pings.compact_curated, oracles.COMPACTED_ROWS_SQL),
+    (pings.bbox_time_query, oracles.BBOX_WINDOW_SQL),
+    (pings.curated_partition_inventory, oracles.CURATED_PARTITIONS_SQL),
+    (streams.heatmap_stream, oracles.INTERSECTION_HEATMAP_SQL),
+    (streams.curate_pings_stream, oracles.CURATED_ROWS_SQL),
 ]
 
 
@@ -35,3 +57,13 @@ def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
     cols = got.columns
     assert sorted(cols) == sorted(want.columns)
     assert_same_rows(spark_rows(got, cols), rows_of(want, cols), rel=1e-9)
+
+
+@pytest.mark.parametrize("job,sql", WRITING_CASES, ids=[c[0].__name__ for c in WRITING_CASES])
+def test_writing_job_matches_reference_sql(spark, data_root, job, sql):
+    root = f"{data_root}/sf0.001"
+    got = job(spark, root)
+    want = duckdb_frame(root, sql)
+    cols = got.columns
+    assert sorted(cols) == sorted(want.columns)
+    assert_same_rows(spark_rows(got, cols), rows_of(want, cols), rel=1e-9)
