@@ -20,7 +20,7 @@ from geolake import sinks
 from geolake.operators import curation, integrity
 from geolake.session import fresh_location, join_path
 from geolake.sources import jsonlines, landing
-from geolake.sources.archives import unzip_archives
+from geolake.sources.archives import archive_status, unzip_archives
 from geolake.sources.tables import read_table
 
 CURATED_MEMBER_COLUMNS = ["bucket", "key", "member_name", "line_no", "ping_id", "device_id",
@@ -84,32 +84,37 @@ def validated(arrivals: DataFrame, archives: DataFrame, manifests: DataFrame) ->
 
 
 def members_of(validated_df: DataFrame, archives: DataFrame) -> DataFrame:
-    """Unzipped members of archives with a true verdict, plus one status
-    row for archives that fail extraction or have no file members."""
+    """Extraction rows (archive status, member summaries and member lines,
+    see ``unzip_archives``) of archives with a true verdict."""
     valid = validated_df.where(F.col("checksum_valid").eqNullSafe(True)).select("bucket", "key")
     return unzip_archives(archives.join(valid, ["bucket", "key"], "left_semi"))
 
 
+def extraction_status(members: DataFrame) -> DataFrame:
+    """(bucket, key, extract_ok, file_count) per archive sent to extraction."""
+    return archive_status(members)
+
+
+def _cleanly_extracted(members: DataFrame, rows: DataFrame) -> DataFrame:
+    good = extraction_status(members).where("extract_ok").select("bucket", "key")
+    return rows.join(good, ["bucket", "key"], "left_semi")
+
+
 def member_listing(members: DataFrame) -> DataFrame:
     """extract_archives rows: file members of archives extracted cleanly."""
-    ok = members.where(F.col("status") == "ok")
+    ok = _cleanly_extracted(members, members.where(F.col("status") == "ok"))
     prefix = integrity.extraction_prefix("key")
     return ok.select("bucket", "key", prefix.alias("extracted_prefix"), "member_name",
                      F.concat(prefix, F.col("member_name")).alias("path"),
                      "size_bytes", "line_count")
 
 
-def extraction_status(members: DataFrame) -> DataFrame:
-    """(bucket, key, extract_ok, file_count) per archive sent to extraction."""
-    return members.groupBy("bucket", "key").agg(
-        F.bool_and(F.col("status").isin("ok", "empty")).alias("extract_ok"),
-        F.count(F.when(F.col("status") == "ok", True)).alias("file_count"))
-
-
 def member_lines(members: DataFrame) -> DataFrame:
-    """Lines of cleanly extracted members, numbered from 1 per member."""
-    ok = members.where(F.col("status") == "ok").select("bucket", "key", "member_name", "text")
-    return jsonlines.split_lines(ok, "text")
+    """Lines of the members of cleanly extracted archives, numbered from 1
+    per member."""
+    lines = members.where(F.col("status") == "line")
+    return _cleanly_extracted(members, lines).select("bucket", "key", "member_name",
+                                                     "line_no", "line")
 
 
 def curated_member_rows(lines: DataFrame, precision: int = 3) -> DataFrame:
@@ -167,8 +172,6 @@ def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manife
 
     # 4. Curation of the staged lines of cleanly extracted archives.
     staged = spark.read.parquet(loc.staging).where(F.col("batch_id") == batch)
-    good_archives = status.where("extract_ok").select("bucket", "key")
-    staged = staged.join(good_archives, ["bucket", "key"], "left_semi")
     classified = jsonlines.classify_lines(staged.select("bucket", "key", "member_name", "line_no",
                                                         "line")).checkpoint(eager=True)
     bad = classified.where(F.col("line_kind") == "bad").select(
@@ -264,7 +267,7 @@ def record_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     members = members_of(v, archives)
     lines = member_lines(members).where(~jsonlines.is_blank("line"))
     counted = lines.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("lines"))
-    extracted = members.where(F.col("status") == "ok").select("bucket", "key").distinct()
+    extracted = member_listing(members).select("bucket", "key").distinct()
     scanned = landing.scan_manifests(manifests).select("bucket", "manifest_key", "record_count")
     out = extracted.join(v.select("bucket", "key", "manifest_key"), ["bucket", "key"]) \
         .join(scanned, ["bucket", "manifest_key"], "left") \
@@ -280,9 +283,7 @@ def curate_archive_pings(spark: SparkSession, root: str, precision: int = 3) ->
     arrivals, archives, manifests = _tables(spark, root)
     v = validated(arrivals, archives, manifests)
     members = members_of(v, archives)
-    good = extraction_status(members).where("extract_ok").select("bucket", "key")
-    lines = member_lines(members).join(good, ["bucket", "key"], "left_semi")
-    return curated_member_rows(lines, precision)
+    return curated_member_rows(member_lines(members), precision)
 
 
 def ingest_archives(spark: SparkSession, root: str, out_root: str | None = None,
