@@ -85,9 +85,18 @@ def validated(arrivals: DataFrame, archives: DataFrame, manifests: DataFrame) ->
 
 def members_of(validated_df: DataFrame, archives: DataFrame) -> DataFrame:
     """Extraction rows (archive status, member summaries and member lines,
-    see ``unzip_archives``) of archives with a true verdict."""
+    see ``unzip_archives``) of archives with a true verdict.
+
+    Archives are spread over the shuffle partitions by key before unzipping:
+    a landing table is often a few large files, and without the spread one
+    task would unzip (and later decode) every archive. The partition count
+    is explicit so adaptive execution does not merge the tasks back."""
     valid = validated_df.where(F.col("checksum_valid").eqNullSafe(True)).select("bucket", "key")
-    return unzip_archives(archives.join(valid, ["bucket", "key"], "left_semi"))
+    spark = archives.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    to_unzip = archives.join(valid, ["bucket", "key"], "left_semi") \
+        .repartition(tasks, "bucket", "key")
+    return unzip_archives(to_unzip)
 
 
 def extraction_status(members: DataFrame) -> DataFrame:
@@ -111,10 +120,16 @@ def member_listing(members: DataFrame) -> DataFrame:
 
 def member_lines(members: DataFrame) -> DataFrame:
     """Lines of the members of cleanly extracted archives, numbered from 1
-    per member."""
+    per member.
+
+    One archive is unzipped by one task, so a member of millions of lines
+    arrives as one skewed partition; the lines are spread over the shuffle
+    partitions by a hash of their position, so staging and decoding run on
+    all tasks whatever one member's size."""
     lines = members.where(F.col("status") == "line")
-    return _cleanly_extracted(members, lines).select("bucket", "key", "member_name",
-                                                     "line_no", "line")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = ["bucket", "key", "member_name", "line_no"]
+    return _cleanly_extracted(members, lines).select(*cols, "line").repartition(tasks, *cols)
 
 
 def curated_member_rows(lines: DataFrame, precision: int = 3) -> DataFrame:
