@@ -70,7 +70,8 @@ def _existing_columns(spark: SparkSession, path: str) -> list[str] | None:
 def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_FILE,
                   batch_id: str | int | None = None, partitions: int | None = None,
                   buckets: int = 64,
-                  partition_cols: Sequence[str] = tuple(schemas.CURATED_PARTITIONS)) -> None:
+                  partition_cols: Sequence[str] = tuple(schemas.CURATED_PARTITIONS),
+                  replace: bool = True) -> None:
     """Write curated pings as Parquet partitioned by region, date and hour.
 
     Without ``batch_id`` rows are appended. With it, ``batch_id`` becomes the
@@ -85,6 +86,10 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
     instead hash-spread over that many tasks by partition values and a salt
     of ``ping_id`` (``spread_for_write``), which gives a hot directory up to
     ``buckets`` writers whatever its size.
+
+    ``replace=False`` appends a batch that is known never to have been
+    written (see ``BatchLedger``), which skips the staging and directory
+    moves that replacing partitions costs at commit.
     """
     spark = df.sparkSession
     existing = _existing_columns(spark, path)
@@ -100,7 +105,7 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
     if batch_id is not None:
         writer = out.withColumn("batch_id", F.lit(str(batch_id)))
         cols = cols + ["batch_id"]
-        mode = "overwrite"
+        mode = "overwrite" if replace else "append"
     else:
         mode = "append"
     (writer.write.mode(mode)
@@ -139,3 +144,47 @@ def append_records(df: DataFrame, path: str, batch_id: str | int | None = None)
         return
     (df.withColumn("batch_id", F.lit(str(batch_id))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+class BatchLedger:
+    """States of the batches written to one table, kept in a small table of
+    (batch_id, state) rows beside it.
+
+    A batch is marked 'started' before its write and 'written' after it. A
+    batch with no mark has never been written, so it can simply be appended;
+    one that started but never finished may have left files behind and is
+    rewritten by replacing its partitions; a written batch is skipped.
+    """
+
+    SCHEMA = "batch_id string, state string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def states(self, batch_id) -> set[str]:
+        try:
+            rows = self.spark.read.schema(self.SCHEMA).parquet(self.path) \
+                .where(F.col("batch_id") == str(batch_id)).select("state").distinct().collect()
+        except AnalysisException:
+            return set()
+        return {r[0] for r in rows}
+
+    def mark(self, batch_id, state: str) -> None:
+        self.spark.createDataFrame([(str(batch_id), state)], self.SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.path)
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id, ledger: BatchLedger,
+                     max_records: int = MAX_RECORDS_PER_FILE) -> bool:
+    """Write one batch of curated rows under ``batch_id`` exactly once;
+    return False when the batch was already written."""
+    states = ledger.states(batch_id)
+    if "written" in states:
+        return False
+    first_attempt = "started" not in states
+    if first_attempt:
+        ledger.mark(batch_id, "started")
+    write_curated(df, path, max_records=max_records, batch_id=batch_id, replace=not first_attempt)
+    ledger.mark(batch_id, "written")
+    return True

@@ -113,9 +113,12 @@ def curate_pings_stream(spark: SparkSession, root: str, target: str | None = Non
                         source: DataFrame | None = None) -> DataFrame:
     """Curate pings as they arrive, keeping the heatmap cumulative.
 
-    Each micro-batch is curated and written under its own batch id (the
-    batch's partitions are replaced on a replay, never appended twice); a
-    late ping goes to the partition of its own event date and hour. The
+    Each micro-batch is curated and written under its own batch id, once: a
+    ledger beside the table records when a batch's write starts and ends, so
+    a first attempt is a plain append, a batch interrupted mid-write is
+    rewritten by replacing its partitions, and a finished batch replayed
+    after a restart is not written again. A late ping goes to the partition
+    of its own event date and hour. The
     batch's heatmap partial sums are merged into a stored cumulative
     heatmap whose ledger skips batches already merged, and the heatmap table
     beside the curated table is rewritten from the totals after each batch.
@@ -123,11 +126,12 @@ def curate_pings_stream(spark: SparkSession, root: str, target: str | None = Non
     target = target or fresh_location(spark, "curated-stream")
     checkpoint = checkpoint or join_path(target.rstrip("/") + "_checkpoint")
     store = target.rstrip("/") + "_heatmap_store"
+    ledger = sinks.BatchLedger(spark, target.rstrip("/") + "_batches")
     pings = source if source is not None else stream_table(spark, root, "pings")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         curated = curation.curate(batch, precision).select(*schemas.CURATED.fieldNames())
-        sinks.write_curated(curated, target, batch_id=batch_id)
+        sinks.write_batch_once(curated, target, batch_id, ledger)
         written = sinks.read_curated(spark, target, batch_layout=True) \
             .where(F.col("batch_id") == str(batch_id))
         partials = incremental.heatmap_partials(written, "batch_id", precision, rounded=True)

@@ -63,3 +63,27 @@ def test_curate_stream_writes_each_row_once(spark, sf001, scratch):
     assert got.exceptAll(want).count() == 0
     heat = spark.read.parquet(target + "_heatmap")
     assert heat.exceptAll(curation.intersection_heatmap(pings)).count() == 0
+
+
+def test_batch_written_once_after_partial_write_and_replay(spark, sf0001, scratch):
+    from geolake import sinks
+    from geolake.plans import pings
+
+    rows = pings.curated_rows(spark, sf0001)
+    target = f"{scratch}/curated"
+    ledger = sinks.BatchLedger(spark, f"{scratch}/curated_batches")
+    # Batch 0 written cleanly; batch 1 interrupted after writing a part.
+    assert sinks.write_batch_once(rows, target, 0, ledger)
+    ledger.mark(1, "started")
+    half = rows.where(F.pmod(F.col("ping_id"), F.lit(2)) == 0)
+    sinks.write_curated(half, target, batch_id=1, replace=False)
+    # The retry replaces batch 1's partitions; replaying batch 0 adds nothing.
+    assert sinks.write_batch_once(rows, target, 1, ledger)
+    assert not sinks.write_batch_once(rows, target, 0, ledger)
+    table = sinks.read_curated(spark, target, batch_layout=True)
+    n = rows.count()
+    for batch in ("0", "1"):
+        written = table.where(F.col("batch_id") == batch).drop("batch_id")
+        assert written.count() == n
+        assert written.exceptAll(rows).count() == 0 and rows.exceptAll(written).count() == 0
+    assert ledger.states(1) == {"started", "written"}
