@@ -24,6 +24,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow batches handed to Python (archive bodies for unzipping, lines for
+    # JSON decoding) are cut at 64 MiB as well as at 10,000 rows, so a batch
+    # of large archives never has to fit in a worker at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
