@@ -327,3 +327,50 @@ SELECT intersection_id, count(*) AS ping_count,
        max(CAST(timezone('UTC', received_at) AS DATE)) AS last_batch
 FROM parsed GROUP BY ALL
 """
+
+# Rotation health per secret: latest promotion, promotion count and faults.
+ROTATION_STATUS_SQL = f"""
+WITH p AS (
+  SELECT secret_id, version, event_ts AS promoted_at, seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY secret_id, version ORDER BY event_ts, seq) AS rn
+    FROM rotation_log WHERE step = 'finish' AND status < 300) WHERE rn = 1),
+cur AS (
+  SELECT secret_id, version AS current_version, promoted_at, promotions FROM (
+    SELECT *, row_number() OVER (PARTITION BY secret_id ORDER BY promoted_at DESC, seq DESC) AS rn,
+           count(*) OVER (PARTITION BY secret_id) AS promotions
+    FROM p) WHERE rn = 1),
+labels AS (
+  SELECT secret_id, count(*) FILTER (WHERE label = 'promoted_unverified') AS unverified,
+         count(*) FILTER (WHERE label = 'repeat') AS repeats
+  FROM ({PROMOTION_LABELS_SQL}) GROUP BY secret_id),
+unrev AS (SELECT secret_id, count(*) AS unrevoked FROM ({UNREVOKED_KEYS_SQL}) GROUP BY secret_id),
+s AS (
+  SELECT secret_id, count(*) FILTER (WHERE step = 'test' AND status >= 300) AS failed_tests
+  FROM rotation_log GROUP BY secret_id)
+SELECT s.secret_id, cur.current_version, cur.promoted_at, coalesce(cur.promotions, 0) AS promotions,
+       s.failed_tests, coalesce(labels.unverified, 0) AS unverified,
+       coalesce(labels.repeats, 0) AS repeats, coalesce(unrev.unrevoked, 0) AS unrevoked
+FROM s LEFT JOIN cur USING (secret_id) LEFT JOIN labels USING (secret_id)
+     LEFT JOIN unrev USING (secret_id)
+"""
+
+# Key decrypts by emergency sessions within 900 seconds after each
+# assumption of the emergency-access role (one row per assumption).
+EMERGENCY_DECRYPTS_SQL = """
+WITH e AS (
+  SELECT event_id, any_value(event_ts) AS event_ts, any_value(principal) AS principal,
+         any_value(action) AS action, any_value(resource) AS resource,
+         any_value(context) AS context
+  FROM access_log GROUP BY event_id),
+a AS (SELECT event_id, event_ts, principal FROM e
+      WHERE action = 'auth:AssumeRole' AND resource = 'arn:cloud:iam::731105942268:role/EmergencyAccess'),
+d AS (SELECT event_ts,
+             coalesce(lower(context['mfa_present']) = 'true'
+                      AND TRY_CAST(context['mfa_age'] AS DOUBLE) < 900, false) AS fresh
+      FROM e WHERE action = 'vault:Decrypt'
+        AND starts_with(principal, 'arn:cloud:sts::731105942268:assumed-role/EmergencyAccess/'))
+SELECT a.event_id, a.event_ts, a.principal, count(d.event_ts) AS decrypts,
+       count(d.event_ts) FILTER (WHERE d.fresh) AS with_fresh_mfa
+FROM a LEFT JOIN d ON d.event_ts >= a.event_ts AND d.event_ts <= a.event_ts + INTERVAL 900 SECOND
+GROUP BY ALL
+"""

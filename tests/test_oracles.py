@@ -32,6 +32,8 @@ CASES = [
     (reports.source_quality_report, oracles.SOURCE_DEFECTS_SQL),
     (reports.device_daily_activity, oracles.DEVICE_DAYS_SQL),
     (reports.cumulative_heatmap, oracles.CUMULATIVE_HEATMAP_SQL),
+    (audit.rotation_status, oracles.ROTATION_STATUS_SQL),
+    (audit.emergency_access_activity, oracles.EMERGENCY_DECRYPTS_SQL),
 ]
 
 # Jobs that write a partitioned table and read it back; run on the smallest
