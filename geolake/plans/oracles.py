@@ -374,3 +374,10 @@ SELECT a.event_id, a.event_ts, a.principal, count(d.event_ts) AS decrypts,
 FROM a LEFT JOIN d ON d.event_ts >= a.event_ts AND d.event_ts <= a.event_ts + INTERVAL 900 SECOND
 GROUP BY ALL
 """
+
+# Copy source 'bucket/key' per announced object, the key percent-encoded
+# byte by byte except for unreserved characters and '/'.
+COPY_SOURCES_SQL = """
+SELECT DISTINCT bucket, key, bucket || '/' || replace(url_encode(key), '%2F', '/') AS copy_source
+FROM arrivals
+"""

@@ -34,6 +34,7 @@ CASES = [
     (reports.cumulative_heatmap, oracles.CUMULATIVE_HEATMAP_SQL),
     (audit.rotation_status, oracles.ROTATION_STATUS_SQL),
     (audit.emergency_access_activity, oracles.EMERGENCY_DECRYPTS_SQL),
+    (ingest.encode_copy_source, oracles.COPY_SOURCES_SQL),
 ]
 
 # Jobs that write a partitioned table and read it back; run on the smallest
