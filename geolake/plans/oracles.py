@@ -381,3 +381,26 @@ COPY_SOURCES_SQL = """
 SELECT DISTINCT bucket, key, bucket || '/' || replace(url_encode(key), '%2F', '/') AS copy_source
 FROM arrivals
 """
+
+# Each announced archive with its resolved manifest key (the latest
+# notification's, ties by larger arrival_id, derived from the key when that
+# one gives none) and whether the manifest and the archive exist.
+PAIRED_MANIFESTS_SQL = """
+WITH l AS (
+  SELECT bucket, key, manifest_key, count(*) OVER (PARTITION BY bucket, key) AS notifications,
+         row_number() OVER (PARTITION BY bucket, key ORDER BY arrived_at DESC, arrival_id DESC) AS rn
+  FROM arrivals),
+r AS (
+  SELECT bucket, key, notifications,
+         coalesce(manifest_key,
+           CASE WHEN regexp_matches(key, '\\.[^/]*$')
+                THEN regexp_replace(key, '\\.[^./]*$', '.manifest.json')
+                ELSE key || '.manifest.json' END) AS manifest_key
+  FROM l WHERE rn = 1)
+SELECT r.bucket, r.key, r.manifest_key,
+       EXISTS (SELECT 1 FROM manifests m
+               WHERE m.bucket = r.bucket AND m.manifest_key = r.manifest_key) AS manifest_found,
+       EXISTS (SELECT 1 FROM archives a WHERE a.bucket = r.bucket AND a.key = r.key) AS archive_found,
+       r.notifications
+FROM r
+"""

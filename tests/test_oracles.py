@@ -35,6 +35,7 @@ CASES = [
     (audit.rotation_status, oracles.ROTATION_STATUS_SQL),
     (audit.emergency_access_activity, oracles.EMERGENCY_DECRYPTS_SQL),
     (ingest.encode_copy_source, oracles.COPY_SOURCES_SQL),
+    (ingest.pair_manifests, oracles.PAIRED_MANIFESTS_SQL),
 ]
 
 # Jobs that write a partitioned table and read it back; run on the smallest
