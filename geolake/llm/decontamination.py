@@ -24,7 +24,9 @@ from geolake.llm.text import blocks, flat, hash_runs, row_of, split_words
 FACTORS = 128
 STEP = 16
 WINDOW = 4
-LEAST_COSINE = 0.4
+LEAST_COSINE = 0.6
+# Share of a passage's weight that a window must hold.
+LEAST_WEIGHT = 0.5
 SURE = 0.8
 PARAPHRASE = 0.6
 ANSWER = 0.6
@@ -33,7 +35,7 @@ LEAST_WORDS = 8
 # Passages searched for at once; a larger benchmark is searched in such blocks.
 BLOCK = 2000
 # Terms in more than this share of documents say nothing.
-COMMON = 0.3
+COMMON = 0.05
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,7 @@ class Passages:
     weight: np.ndarray | None = None
     latent: np.ndarray | None = None
     basis: np.ndarray | None = None
-    energy: float = 0.0
+    length: np.ndarray | None = None
 
     def __post_init__(self):
         self.slot = np.full(1 << 18, -1, np.int32)
@@ -147,8 +149,9 @@ def fit(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col:
         found.weight = _term_weights(docs.select(text_col), found)
         found.basis = _latent_basis(own, found, min(factors, len(rows), len(found.term)))
         latent = found.matrix(hashed) @ found.basis
-        found.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        found.energy = float(min((found.weight[found.find(h)] ** 2).sum() for h in hashed)) / 4
+        share = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+        found.latent = latent / share[:, None]
+        found.length = share * [np.sqrt((found.weight[found.find(h)] ** 2).sum()) for h in hashed]
         out.append(found)
     return out
 
@@ -177,29 +180,21 @@ def _candidates(passages: Passages, hashed: np.ndarray, first: np.ndarray) -> It
     steps = -(-np.diff(first) // STEP)
     base = np.append(0, np.cumsum(steps))
     row = row_of(first)[use]
-    step = base[row] + (use - first[row]) // STEP
-    there, begin = np.unique(step, return_index=True)
-    weight = passages.weight[at[use]]
-    total = np.zeros((base[-1] + 1, passages.basis.shape[1] + 1), np.float32)
-    scaled = passages.basis * passages.weight[:, None]
-    total[there + 1, :-1] = np.add.reduceat(scaled[at[use]], begin)
-    total[there + 1, -1] = np.add.reduceat(weight ** 2, begin)
-    start = np.arange(base[-1])
-    stop = np.minimum(start + WINDOW, np.repeat(base[1:], steps))
-    energy = np.cumsum(total[:, -1], dtype=np.float64)
-    rich = np.flatnonzero(energy[stop] - energy[start] >= passages.energy)
-    window = np.zeros((len(rich), total.shape[1] - 1), np.float32)
-    for k in range(WINDOW):
-        inside = rich + k < stop[rich]
-        window[inside] += total[rich[inside] + k + 1, :-1]
-    cosine = window @ passages.latent.T / np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
-    best: dict[tuple[int, int], tuple[float, int]] = {}
-    for w, item in zip(*(x.tolist() for x in np.nonzero(cosine >= LEAST_COSINE)), strict=True):
-        text = int(np.searchsorted(base, rich[w], side="right")) - 1
-        found = (float(cosine[w, item]), int(first[text] + (rich[w] - base[text]) * STEP))
-        best[text, item] = max(best.get((text, item), (0.0, 0)), found)
-    for (text, item), (near, word) in sorted(best.items()):
-        yield text, item, word, near
+    there, begin = np.unique(base[row] + (use - first[row]) // STEP, return_index=True)
+    total = np.zeros((base[-1] + WINDOW, passages.basis.shape[1]), np.float32)
+    total[there] = np.add.reduceat((passages.basis * passages.weight[:, None])[at[use]], begin)
+    last = np.repeat(base[1:], steps)
+    window = total[:base[-1]].copy()
+    for k in range(1, WINDOW):
+        window += total[k:base[-1] + k] * (np.arange(k, base[-1] + k) < last)[:, None]
+    near = window @ passages.latent.T
+    cosine = near / np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
+    at, item = np.nonzero((cosine >= LEAST_COSINE) & (near >= LEAST_WEIGHT * passages.length))
+    text = np.searchsorted(base, at, side="right") - 1
+    order = np.lexsort((-cosine[at, item], item, text))
+    best = order[np.append(True, (np.diff(text[order]) != 0) | (np.diff(item[order]) != 0))[:len(order)]]
+    word = first[text[best]] + (at[best] - base[text[best]]) * STEP
+    yield from zip(text[best].tolist(), item[best].tolist(), word.tolist(), cosine[at[best], item[best]].tolist(), strict=True)
 
 
 def leaks(text: Column, model: list[Passages]) -> Column:
