@@ -154,5 +154,5 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                         None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(ids)]),
                 ], names=["doc_id", "start", "n_tokens", "ids"])
 
-    return (store.join(parts, "part").select((F.col("base") + F.col("offset")).alias("base"), "doc_ids", "lengths", "words")
+    return (store.join(F.broadcast(parts), "part").select((F.col("base") + F.col("offset")).alias("base"), "doc_ids", "lengths", "words")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))
