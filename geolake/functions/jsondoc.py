@@ -25,7 +25,9 @@ from geolake import schemas
 
 # A JSON string that holds a plain decimal number, as some feeds send
 # coordinates: optional sign, digits, optional fraction; no exponent.
-PLAIN_DECIMAL = re.compile(r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)\Z")
+PLAIN_DECIMAL = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\Z")
+# Half of a surrogate pair, which JSON can escape but no text can hold.
+LONE_SURROGATE = re.compile("[\\ud800-\\udfff]")
 
 PING_TEXT_FIELDS = ("device_id", "intersection_id", "region", "event_ts")
 PING_NUMBER_FIELDS = ("lat", "lon", "speed_kmh", "heading")
@@ -82,7 +84,8 @@ def as_double(value):
 
 
 def as_text(value):
-    return value if isinstance(value, str) else None
+    """Text as it is; a lone surrogate becomes the replacement character."""
+    return LONE_SURROGATE.sub("\ufffd", value) if isinstance(value, str) else None
 
 
 # ---------------------------------------------------------------- ping lines
@@ -113,16 +116,22 @@ def decode_ping_line(line):
             row.append(as_double(raw))
         else:
             row.append(as_text(raw))
-    row.append(sorted(k for k in value if k not in PING_FIELDS))
+    row.append(sorted(as_text(k) for k in value if k not in PING_FIELDS))
     return tuple(row)
 
 
+def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
+    """Rows as columns; longs never pass through floats, which would round them."""
+    columns = zip(*rows) if rows else [()] * len(schema.fields)
+    return pd.DataFrame({f.name: pd.array(list(values), "Int64") if f.dataType == T.LongType()
+                         else pd.Series(list(values), dtype=object) for f, values in zip(schema.fields, columns)})
+
+
 @F.pandas_udf(PING_LINE_RESULT)
 def _decode_ping_lines(lines: pd.Series) -> pd.DataFrame:
     rows = [decode_ping_line(s) if s is not None else
             (False,) + (None,) * (len(PING_FIELDS) + 1) for s in lines]
-    out = pd.DataFrame.from_records(rows, columns=[f.name for f in PING_LINE_RESULT.fields])
-    out["ping_id"] = out["ping_id"].astype("Int64")
+    out = _frame(rows, PING_LINE_RESULT)
     for name in PING_NUMBER_FIELDS:
         out[name] = out[name].astype("float64")
     return out
@@ -148,7 +157,7 @@ def decode_manifest(body: bytes):
         text = bytes(body).decode("utf-8")
         value = strict_loads(text)
     except (UnicodeDecodeError, ValueError, RecursionError) as exc:
-        return ("not_json", None, None, None, None, type(exc).__name__ + ": " + str(exc)[:200])
+        return ("not_json", None, None, None, None, type(exc).__name__ + ": " + str(exc))
     if not isinstance(value, dict):
         return ("not_object", None, None, None, None, "manifest is JSON " + json_type(value))
     md5 = value.get("md5")
@@ -160,9 +169,7 @@ def decode_manifest(body: bytes):
 @F.pandas_udf(MANIFEST_RESULT)
 def _decode_manifests(bodies: pd.Series) -> pd.DataFrame:
     rows = [decode_manifest(b) if b is not None else (None,) * 6 for b in bodies]
-    out = pd.DataFrame.from_records(rows, columns=[f.name for f in MANIFEST_RESULT.fields])
-    out["record_count"] = out["record_count"].astype("Int64")
-    return out
+    return _frame(rows, MANIFEST_RESULT)
 
 
 def decode_manifest_col(body) -> Column:
@@ -187,7 +194,7 @@ def _as_list(value):
 
 def _json_text(value) -> str:
     if isinstance(value, str):
-        return value
+        return as_text(value)
     return json.dumps(value, separators=(",", ":"))
 
 
@@ -196,7 +203,7 @@ def decode_policy(document: str):
     try:
         doc = strict_loads(document)
     except (ValueError, RecursionError) as exc:
-        return (False, None, str(exc)[:200])
+        return (False, None, str(exc))
     if not isinstance(doc, dict) or not isinstance(doc.get("Statement"), list):
         return (False, None, "no Statement list")
     out = []

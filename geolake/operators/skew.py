@@ -18,7 +18,7 @@ def salt_column(df: DataFrame, by: str | Sequence[str] = "ping_id", buckets: int
 
 def salted_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
                      buckets: int = 64, salt_by: str | Sequence[str] | None = None,
-                     exact_integers: bool = False, decimal_scale: int = 9) -> DataFrame:
+                     exact_integers: bool = False) -> DataFrame:
     """Count, sum and mean per key in two stages over salted sub-groups.
 
     Stage one groups by (keys, salt), so a hot key is spread over up to
@@ -26,9 +26,8 @@ def salted_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str]
     key. Means are rebuilt from the merged sums and counts, never averaged
     from sub-group means, so the output is the same for any bucket count.
 
-    Floating-point measures are summed as decimals with ``decimal_scale``
-    places, which makes the sum independent of grouping and order; with
-    ``exact_integers`` the measures are integral and summed as longs.
+    Measures are summed as doubles, as a plain ``groupBy`` would; with
+    ``exact_integers`` they are integral and summed as longs.
     Output: keys, row_count, and per measure <m>_count, <m>_sum, <m>_mean.
     """
     if buckets < 1:
@@ -39,15 +38,13 @@ def salted_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str]
                          else salt(F.monotonically_increasing_id(), buckets))
     staged = df.select(*keys, *measures, salt_expr.alias("__salt"))
 
-    def as_exact(m: str) -> Column:
-        if exact_integers:
-            return F.col(m).cast("bigint")
-        return F.col(m).try_cast(f"decimal(38,{decimal_scale})")
+    def summand(m: str) -> Column:
+        return F.col(m).cast("bigint" if exact_integers else "double")
 
     first = staged.groupBy(*keys, "__salt").agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count(m).alias(f"__{m}_n") for m in measures],
-        *[F.try_sum(as_exact(m)).alias(f"__{m}_s") for m in measures])
+        *[F.try_sum(summand(m)).alias(f"__{m}_s") for m in measures])
     second = first.groupBy(*keys).agg(
         F.sum("__rows").alias("row_count"),
         *[F.sum(f"__{m}_n").alias(f"{m}_count") for m in measures],
@@ -55,7 +52,6 @@ def salted_aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str]
     cols = [F.col(k) for k in keys] + [F.col("row_count")]
     for m in measures:
         total = F.col(f"__{m}_total")
-        total = total if exact_integers else total.cast("double")
         cols += [F.col(f"{m}_count"), total.alias(f"{m}_sum"),
                  F.when(F.col(f"{m}_count") > 0,
                         total.cast("double") / F.col(f"{m}_count")).alias(f"{m}_mean")]

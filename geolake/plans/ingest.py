@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +70,11 @@ def _tables(spark: SparkSession, root: str):
             read_table(spark, root, "manifests"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def batch_of(arrivals: DataFrame) -> str:
+    """A name for the announced set: the same notifications are the same batch,
+    others are another one."""
+    n, mark = arrivals.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("arrival_id", "bucket", "key"))).first()
+    return f"set-{n}-{(mark or 0) & (1 << 64) - 1:016x}"
 
 
 def validated(arrivals: DataFrame, archives: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -140,40 +139,46 @@ def curated_member_rows(lines: DataFrame, precision: int = 3) -> DataFrame:
 
 def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manifests: DataFrame,
            out_root: str, precision: int = 3, pipeline: str = integrity.DEFAULT_PIPELINE,
-           batch_id: str = "batch-0", exclude_done: bool = False) -> DataFrame:
-    """Run one ingestion batch; return its outcome rows.
-
-    With ``exclude_done``, archives that already have an outcome from an
-    earlier batch are skipped, which is how a stream of notifications
-    handles keys announced again.
+           batch_id: str | None = None) -> DataFrame:
+    """Run one ingestion batch; return the outcomes of the announced archives.
+
+    Archives that already have an outcome from an earlier batch are skipped, so
+    a location takes one batch after another. Outcomes are written last: a batch
+    that has them is finished and running it again changes nothing, even when
+    the originals are gone. One that was interrupted keeps its stored verdicts
+    and quarantine ledger.
     """
     loc = Locations(out_root)
-    batch = str(batch_id)
-    if exclude_done:
-        done = _read_or_none(spark, loc.outcomes)
-        if done is not None:
-            earlier = done.where(F.col("batch_id") != batch).select("bucket", "key")
-            arrivals = arrivals.join(earlier, ["bucket", "key"], "left_anti")
+    batch = batch_of(arrivals) if batch_id is None else str(batch_id)
+    announced = arrivals.select("bucket", "key").distinct()
+    done = sinks.read_if_written(spark, loc.outcomes)
+    if done is not None:
+        if not done.where(F.col("batch_id") == batch).isEmpty():
+            return done.drop("batch_id").join(announced, ["bucket", "key"], "left_semi")
+        arrivals = arrivals.join(done.select("bucket", "key"), ["bucket", "key"], "left_anti")
 
     # 1. Verdicts are stored before anything is copied.
     v = validated(arrivals, archives, manifests)
-    sinks.append_records(v, loc.verdicts, batch)
-    v = spark.read.parquet(loc.verdicts).where(F.col("batch_id") == batch).drop("batch_id")
+    schema = v.schema
+    if sinks.read_batch(spark, loc.verdicts, schema, batch).isEmpty():
+        sinks.append_records(v, loc.verdicts, batch)
+    v = sinks.read_batch(spark, loc.verdicts, schema, batch).drop("batch_id")
 
     # 2. Quarantine: copy, verify the copy, then ledger and alerts.
     ledger = integrity.quarantine_ledger(v, archives, pipeline)
-    earlier_ledger = _read_or_none(spark, loc.ledger)
-    if earlier_ledger is not None:
-        ledger = ledger.join(earlier_ledger.where(F.col("batch_id") != batch)
-                             .select("bucket", "key"), ["bucket", "key"], "left_anti")
-    sinks.append_records(integrity.quarantine_objects(ledger, archives), loc.quarantine, batch)
-    stored = spark.read.parquet(loc.quarantine).where(F.col("batch_id") == batch)
+    schema = ledger.withColumn("copy_verified", F.lit(False)).schema
+    recorded = not sinks.read_batch(spark, loc.ledger, schema, batch).isEmpty()
+    bodies = integrity.quarantine_objects(ledger, archives)
+    if not recorded:
+        sinks.append_records(bodies, loc.quarantine, batch)
+    stored = sinks.read_batch(spark, loc.quarantine, bodies.schema, batch)
     verified = stored.where(F.md5("body") == F.col("body_md5")).select(
         "bucket", "key", F.lit(True).alias("copy_verified"))
     ledger = ledger.join(verified, ["bucket", "key"], "left").withColumn(
         "copy_verified", F.coalesce("copy_verified", F.lit(False)))
-    sinks.append_records(ledger, loc.ledger, batch)
-    ledger = spark.read.parquet(loc.ledger).where(F.col("batch_id") == batch)
+    if not recorded:
+        sinks.append_records(ledger, loc.ledger, batch)
+    ledger = sinks.read_batch(spark, loc.ledger, schema, batch)
     moved = ledger.where(~F.col("copied") | F.col("copy_verified")).select("bucket", "key")
     q_alerts = integrity.quarantine_alerts(v.join(moved, ["bucket", "key"], "left_semi"), pipeline)
 
@@ -186,7 +191,7 @@ def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manife
     sinks.append_records(staged, loc.staging, batch)
 
     # 4. Curation of the staged lines of cleanly extracted archives.
-    staged = spark.read.parquet(loc.staging).where(F.col("batch_id") == batch)
+    staged = sinks.read_batch(spark, loc.staging, staged.schema, batch)
     classified = jsonlines.classify_lines(staged.select("bucket", "key", "member_name", "line_no",
                                                         "line")).checkpoint(eager=True)
     bad = classified.where(F.col("line_kind") == "bad").select(
@@ -195,22 +200,22 @@ def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manife
     curated = curation.curate(classified.where(F.col("line_kind") == "good"), precision) \
         .select(*CURATED_MEMBER_COLUMNS)
     sinks.write_curated(curated, loc.curated, batch_id=batch)
-    curated_all = spark.read.parquet(loc.curated)
+    curated_all = spark.read.schema(curated.schema.add("batch_id", "string")).parquet(loc.curated)
     sinks.write_heatmap(curation.intersection_heatmap(curated_all, precision, rounded=True),
                         loc.curated)
     counts = curated_all.where(F.col("batch_id") == batch).groupBy("bucket", "key").agg(
         F.count(F.lit(1)).alias("ping_count"))
 
     # 5. Outcomes and failure alerts.
-    outcomes = integrity.outcome_for(v, status, counts)
-    sinks.append_records(outcomes, loc.outcomes, batch)
-    outcomes = spark.read.parquet(loc.outcomes).where(F.col("batch_id") == batch).drop("batch_id")
+    outcomes = integrity.outcome_for(v, status, counts).checkpoint(eager=True)
     alerts = q_alerts.unionByName(
         integrity.failure_alerts(outcomes, pipeline).drop("location"))
     (alerts.withColumn("batch_id", F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "failure_mode")
      .parquet(loc.alerts))
-    return outcomes
+    sinks.append_records(outcomes, loc.outcomes, batch)
+    return (spark.read.schema(outcomes.schema).parquet(loc.outcomes)
+            .join(announced, ["bucket", "key"], "left_semi"))
 
 
 # ------------------------------------------------------------------ queries

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from geolake import schemas
 from geolake.operators.skew import spread_for_write
 
 MAX_RECORDS_PER_FILE = 500_000
-# Most directories whose row counts may be broadcast when planning writers.
-MAX_BROADCAST_DIRECTORIES = 1_000_000
 
 
 def plan_writers(df: DataFrame, partition_cols: Sequence[str], rows_per_writer: int,
@@ -23,20 +22,14 @@ def plan_writers(df: DataFrame, partition_cols: Sequence[str], rows_per_writer:
     writer tasks: a small directory is written by one task (one file) and a
     hot one by many, in parallel.
 
-    Rows per directory are counted first; that table has one row per
-    directory, and it is broadcast only when its size is checked to be
-    under ``MAX_BROADCAST_DIRECTORIES``. A row's writer slot is a hash of
+    Rows per directory are counted first and joined back; adaptive execution
+    chooses how from the measured size. A row's writer slot is a hash of
     ``salt_by`` (or of the whole row), so a retried task gets the same rows.
     """
-    from pyspark.sql import functions as F
-
     cols = list(partition_cols)
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
     counts = counts.select(*[F.col(c).alias(f"__k_{c}") for c in cols],
                            F.ceil(F.col("__rows") / F.lit(rows_per_writer)).cast("int").alias("__writers"))
-    n_dirs = counts.count()
-    if n_dirs <= MAX_BROADCAST_DIRECTORIES:
-        counts = F.broadcast(counts)
     cond = [df[c].eqNullSafe(counts[f"__k_{c}"]) for c in cols]
     joined = df.join(counts, cond, "inner")
     by = [F.col(c) for c in ([salt_by] if isinstance(salt_by, str) else (salt_by or df.columns))]
@@ -60,11 +53,20 @@ def heatmap_path(curated_path: str) -> str:
     return curated_path.rstrip("/") + "_heatmap"
 
 
-def _existing_columns(spark: SparkSession, path: str) -> list[str] | None:
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet. Other
+    errors are raised."""
     try:
-        return spark.read.parquet(path).columns
-    except AnalysisException:
-        return None
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _existing_columns(spark: SparkSession, path: str) -> list[str] | None:
+    existing = read_if_written(spark, path)
+    return None if existing is None else existing.columns
 
 
 def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_FILE,
@@ -101,6 +103,9 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
         out = spread_for_write(out, partitions, buckets, partition_cols=cols)
     else:
         out = plan_writers(out, cols, max_records)
+    if "region" in cols:
+        # A directory name can't tell an empty region from a missing one.
+        out = out.withColumn("region_empty", F.col("region") == "")
     writer = out
     if batch_id is not None:
         writer = out.withColumn("batch_id", F.lit(str(batch_id)))
@@ -118,12 +123,13 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
 def read_curated(spark: SparkSession, path: str, batch_layout: bool = False) -> DataFrame:
     """Read a curated table back with the declared types of its partition
     columns, so region text such as '007' is never re-typed, and in the
-    declared column order (a scan lists partition columns last)."""
-    schema = schemas.CURATED
-    if batch_layout:
-        from pyspark.sql import types as T
-        schema = T.StructType(schema.fields + [T.StructField("batch_id", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    declared column order (a scan lists partition columns last). Empty
+    regions, which share a directory with missing ones, are restored."""
+    names = schemas.CURATED.fieldNames() + ["batch_id"] * batch_layout
+    schema = StructType(schemas.CURATED.fields + [StructField("region_empty", BooleanType())]
+                        + [StructField("batch_id", StringType())] * batch_layout)
+    return spark.read.schema(schema).parquet(path).withColumn(
+        "region", F.when(F.col("region_empty"), "").otherwise(F.col("region"))).select(*names)
 
 
 def write_heatmap(df: DataFrame, curated_path: str) -> str:
@@ -146,6 +152,15 @@ def append_records(df: DataFrame, path: str, batch_id: str | int | None = None)
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: str | int) -> DataFrame:
+    """One batch's records, with the declared schema (a batch may be empty, and
+    then its table has no file to infer one from)."""
+    whole = StructType([f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", StringType())])
+    table = read_if_written(spark, path, whole)
+    table = spark.createDataFrame([], whole) if table is None else table
+    return table.where(F.col("batch_id") == str(batch_id))
+
+
 class BatchLedger:
     """States of the batches written to one table, kept in a small table of
     (batch_id, state) rows beside it.
@@ -163,12 +178,10 @@ class BatchLedger:
         self.path = path
 
     def states(self, batch_id) -> set[str]:
-        try:
-            rows = self.spark.read.schema(self.SCHEMA).parquet(self.path) \
-                .where(F.col("batch_id") == str(batch_id)).select("state").distinct().collect()
-        except AnalysisException:
+        marks = read_if_written(self.spark, self.path, self.SCHEMA)
+        if marks is None:
             return set()
-        return {r[0] for r in rows}
+        return {r[0] for r in marks.where(F.col("batch_id") == str(batch_id)).select("state").distinct().collect()}
 
     def mark(self, batch_id, state: str) -> None:
         self.spark.createDataFrame([(str(batch_id), state)], self.SCHEMA) \

@@ -10,7 +10,7 @@ from geolake.functions.coords import fixed_point, from_fixed_point, round_coordi
 from geolake.operators import access, curation, incremental
 from geolake.plans import ingest as ingest_plan
 from geolake.session import fresh_location, join_path
-from geolake.sources.tables import read_table
+from geolake.sources.tables import read_table, table_path
 
 # Keyed state (such as the event ids seen so far) is kept in RocksDB, which
 # spills to local disk and checkpoints incrementally instead of holding all
@@ -26,12 +26,12 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table stored as ``<root>/<name>.parquet`` read as a file stream."""
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A table stored as ``<root>/<name>.parquet``, one file or a folder of
+    part files, read as a file stream."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, name))
 
 
 def _run(query) -> None:
@@ -52,7 +52,7 @@ def security_alerts_stream(spark: SparkSession, root: str, out: str | None = Non
     out = out or fresh_location(spark, "alerts-stream")
     checkpoint = checkpoint or join_path(out + "_checkpoint")
     log = source if source is not None else stream_table(spark, root, "access_log")
-    alerts = access.security_alerts(log.dropDuplicates(["event_id"]), dedupe=False)
+    alerts = access.security_alerts(access.alerting_events(log).dropDuplicates(["event_id"]), dedupe=False)
     q = (alerts.writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).outputMode("append")
          .trigger(availableNow=True).start())
@@ -168,7 +168,7 @@ def ingest_archives_stream(spark: SparkSession, root: str, out_root: str | None
             if announced.isEmpty():
                 return
             ingest_plan.ingest(spark, announced, archives, manifests, out_root, precision,
-                               batch_id=f"stream-{batch_id:08d}", exclude_done=True)
+                               batch_id=f"stream-{batch_id:08d}")
         finally:
             announced.unpersist()
 

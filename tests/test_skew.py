@@ -43,3 +43,21 @@ def test_heatmap_same_for_any_split(spark):
     assert plain == salted
     hot = [r for r in plain if r["intersection_id"] == "hot"][0]
     assert hot["ping_count"] == 133
+
+
+def test_tiny_and_huge_values_are_summed_as_by_group_by(spark):
+    df = spark.createDataFrame([(0, "a", 1e-12), (1, "b", 1e30), (2, "b", 1.0)], "id long, k string, v double")
+    for buckets in (1, 3, 64):
+        got = {r["k"]: r["v_sum"] for r in skew.salted_aggregate(df, ["k"], ["v"], buckets, salt_by="id").collect()}
+        assert got == {"a": 1e-12, "b": 1e30}
+
+
+def test_empty_and_missing_regions_stay_apart(spark, scratch):
+    from geolake import schemas, sinks
+
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, "north")], "ping_id long, region string")
+    curated = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in schemas.CURATED.fields])
+    sinks.write_curated(curated, f"{scratch}/curated")
+    assert {(r["ping_id"], r["region"]) for r in sinks.read_curated(spark, f"{scratch}/curated").collect()} == \
+        {(1, ""), (2, None), (3, "north")}

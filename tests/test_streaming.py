@@ -87,3 +87,12 @@ def test_batch_written_once_after_partial_write_and_replay(spark, sf0001, scratc
         assert written.count() == n
         assert written.exceptAll(rows).count() == 0 and rows.exceptAll(written).count() == 0
     assert ledger.states(1) == {"started", "written"}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    from geolake.plans import pings
+    from geolake.streaming import jobs
+
+    spark.read.parquet(f"{sf0001}/pings.parquet").repartition(3).write.parquet(f"{scratch}/pings.parquet")
+    streamed = {tuple(r) for r in jobs.heatmap_stream(spark, scratch).collect()}
+    assert streamed == {tuple(r) for r in pings.intersection_heatmap(spark, sf0001).collect()}
