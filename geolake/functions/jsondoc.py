@@ -1,9 +1,7 @@
-"""Strict JSON decoding of ping lines, manifests and policy documents.
+"""Strict JSON decoding of manifests and policy documents.
 
-Spark's built-in JSON readers are lenient in ways these inputs cannot
-afford: ``try_parse_json`` accepts trailing text after a value and rejects
-repeated keys, and ``from_json`` coerces numbers into strings. The rules here
-are "exactly one JSON value, surrounding white space allowed, the last of
+These are few and small, unlike ping lines (see ``sources.jsonlines``), and a
+manifest that cannot be read needs the parser's own explanation. The rules are "exactly one JSON value, surrounding white space allowed, the last of
 repeated keys wins", so each value is decoded by a small vectorised helper
 that runs on the executors over Arrow batches; everything around it (size
 caps, filtering, rounding, grouping, writing) stays in Spark.
@@ -23,17 +21,9 @@ from pyspark.sql import types as T
 
 from geolake import schemas
 
-# A JSON string that holds a plain decimal number, as some feeds send
-# coordinates: optional sign, digits, optional fraction; no exponent.
-PLAIN_DECIMAL = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\Z")
 # Half of a surrogate pair, which JSON can escape but no text can hold.
 LONE_SURROGATE = re.compile("[\\ud800-\\udfff]")
 
-PING_TEXT_FIELDS = ("device_id", "intersection_id", "region", "event_ts")
-PING_NUMBER_FIELDS = ("lat", "lon", "speed_kmh", "heading")
-PING_FIELDS = ("ping_id",) + PING_TEXT_FIELDS + PING_NUMBER_FIELDS
-PARSED_ORDER = tuple(schemas.PARSED_PING.fieldNames())
-
 # The helpers below run on executors; ship them with the task by value so
 # executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,56 +60,11 @@ def as_bigint(value):
     return None
 
 
-def as_double(value):
-    if isinstance(value, bool):
-        return None
-    if isinstance(value, (int, float)):
-        try:
-            return float(value)
-        except OverflowError:
-            return None
-    if isinstance(value, str) and PLAIN_DECIMAL.match(value):
-        return float(value)
-    return None
-
-
 def as_text(value):
     """Text as it is; a lone surrogate becomes the replacement character."""
     return LONE_SURROGATE.sub("\ufffd", value) if isinstance(value, str) else None
 
 
-# ---------------------------------------------------------------- ping lines
-
-PING_LINE_RESULT = T.StructType(
-    [T.StructField("is_object", T.BooleanType())]
-    + list(schemas.PARSED_PING.fields)
-    + [T.StructField("extra_fields", T.ArrayType(T.StringType()))])
-
-
-def decode_ping_line(line):
-    """(is_object, ping fields..., extra field names) of one non-blank line."""
-    try:
-        value = strict_loads(line)
-    except (ValueError, RecursionError):
-        value = None
-        ok = False
-    else:
-        ok = isinstance(value, dict)
-    if not ok:
-        return (False,) + (None,) * len(PING_FIELDS) + (None,)
-    row = [True]
-    for field in PARSED_ORDER:
-        raw = value.get(field)
-        if field == "ping_id":
-            row.append(as_bigint(raw))
-        elif field in PING_NUMBER_FIELDS:
-            row.append(as_double(raw))
-        else:
-            row.append(as_text(raw))
-    row.append(sorted(as_text(k) for k in value if k not in PING_FIELDS))
-    return tuple(row)
-
-
 def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
     """Rows as columns; longs never pass through floats, which would round them."""
     columns = zip(*rows) if rows else [()] * len(schema.fields)
@@ -127,21 +72,6 @@ def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
                          else pd.Series(list(values), dtype=object) for f, values in zip(schema.fields, columns)})
 
 
-@F.pandas_udf(PING_LINE_RESULT)
-def _decode_ping_lines(lines: pd.Series) -> pd.DataFrame:
-    rows = [decode_ping_line(s) if s is not None else
-            (False,) + (None,) * (len(PING_FIELDS) + 1) for s in lines]
-    out = _frame(rows, PING_LINE_RESULT)
-    for name in PING_NUMBER_FIELDS:
-        out[name] = out[name].astype("float64")
-    return out
-
-
-def decode_ping_line_col(line) -> Column:
-    """Struct of the decoded line; call only on non-blank lines."""
-    return _decode_ping_lines(F.col(line) if isinstance(line, str) else line)
-
-
 # ----------------------------------------------------------------- manifests
 
 MANIFEST_RESULT = T.StructType([

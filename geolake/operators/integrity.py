@@ -82,19 +82,17 @@ def pair_manifests(arrivals: DataFrame, archives: DataFrame, manifests: DataFram
 def validate_archives(arrivals: DataFrame, archives: DataFrame, checked: DataFrame) -> DataFrame:
     """One checksum verdict per announced archive; the first failure wins.
 
-    Manifests are checked first; only archives whose manifest passed are
-    read and hashed (a semi-join on the small set of passing keys, so bodies
-    of other archives are never hashed or shuffled). ``failure_reason``
-    holds a stable code and ``failure_detail`` the free text.
+    Bodies are hashed where they are read, so the joins move digests and
+    sizes only, never a body. A digest counts only when the manifest passed.
+    ``failure_reason`` holds a stable code and ``failure_detail`` the free text.
     """
     resolved = resolve_arrivals(arrivals)
     m = checked.select("bucket", "manifest_key", F.lit(True).alias("__m_found"), "status",
                        "md5_check", "expected_md5", F.col("detail").alias("__m_detail"))
     paired = resolved.join(m, ["bucket", "manifest_key"], "left")
-    wanted = paired.where(F.col("md5_check") == "ok").select("bucket", "key")
-    hashed = digest_objects(archives.join(wanted, ["bucket", "key"], "left_semi")) \
-        .select("bucket", "key", F.col("md5").alias("__computed"), F.col("size_bytes").alias("__size"),
-                F.lit(True).alias("__a_found"))
+    hashed = digest_objects(archives).select(
+        "bucket", "key", F.col("md5").alias("__computed"), F.col("size_bytes").alias("__size"),
+        F.lit(True).alias("__a_found"))
     v = paired.join(hashed, ["bucket", "key"], "left")
     check = F.col("md5_check")
     reason = (F.when(F.col("__m_found").isNull(), "manifest_read_error")

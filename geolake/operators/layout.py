@@ -83,10 +83,3 @@ def compact(spark: SparkSession, source: str, target: str | None = None,
      .option("maxRecordsPerFile", max_records)
      .partitionBy(*PARTITIONS).parquet(target))
     return target
-
-
-def file_count_per_partition(spark: SparkSession, path: str) -> DataFrame:
-    """Number of data files and rows in each partition directory."""
-    df = sinks.read_curated(spark, path).withColumn("__file", F.input_file_name())
-    return df.groupBy(*PARTITIONS).agg(F.countDistinct("__file").alias("files"),
-                                       F.count(F.lit(1)).alias("rows"))

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake import sinks
-from geolake.operators import curation, integrity
+from geolake import schemas, sinks
+from geolake.functions.timeparse import is_blank
+from geolake.operators import curation, incremental, integrity
 from geolake.session import fresh_location, join_path
 from geolake.sources import jsonlines, landing
 from geolake.sources.archives import archive_status, unzip_archives
@@ -29,8 +30,13 @@ CURATED_MEMBER_COLUMNS = ["bucket", "key", "member_name", "line_no", "ping_id",
 
 @dataclass(frozen=True)
 class Locations:
-    """Where one ingestion writes; each is a table location."""
+    """Where ingestion writes; each is a table location. Quarantined copies, staged
+    members and curated pings go under ``root`` unless they are given places of
+    their own."""
     root: str
+    quarantine_root: str | None = None
+    staging_root: str | None = None
+    curated_root: str | None = None
 
     @property
     def verdicts(self):
@@ -38,7 +44,7 @@ class Locations:
 
     @property
     def quarantine(self):
-        return join_path(self.root, "quarantine")
+        return self.quarantine_root or join_path(self.root, "quarantine")
 
     @property
     def ledger(self):
@@ -50,7 +56,7 @@ class Locations:
 
     @property
     def staging(self):
-        return join_path(self.root, "staging")
+        return self.staging_root or join_path(self.root, "staging")
 
     @property
     def bad_lines(self):
@@ -58,7 +64,7 @@ class Locations:
 
     @property
     def curated(self):
-        return join_path(self.root, "curated")
+        return self.curated_root or join_path(self.root, "curated")
 
     @property
     def outcomes(self):
@@ -103,6 +109,18 @@ def extraction_status(members: DataFrame) -> DataFrame:
     return archive_status(members)
 
 
+def stage_members(validated_df: DataFrame, archives: DataFrame, location: str, batch: str) -> DataFrame:
+    """Unzip the valid archives once, into a staging table, and return the table's
+    rows of this batch (see ``members_of``) with each member's staged ``path``.
+
+    Blank lines say nothing and are left out; the others keep their numbers. An
+    archive can fail halfway, so read its lines through ``member_lines``."""
+    rows = members_of(validated_df, archives).where((F.col("status") != "line") | ~is_blank("line")) \
+        .withColumn("path", F.concat(integrity.extraction_prefix("key"), F.col("member_name")))
+    sinks.append_records(rows, location, batch)
+    return sinks.read_batch(archives.sparkSession, location, rows.schema, batch).drop("batch_id")
+
+
 def _cleanly_extracted(members: DataFrame, rows: DataFrame) -> DataFrame:
     good = extraction_status(members).where("extract_ok").select("bucket", "key")
     return rows.join(good, ["bucket", "key"], "left_semi")
@@ -119,36 +137,34 @@ def member_listing(members: DataFrame) -> DataFrame:
 
 def member_lines(members: DataFrame) -> DataFrame:
     """Lines of the members of cleanly extracted archives, numbered from 1
-    per member.
-
-    One archive is unzipped by one task, so a member of millions of lines
-    arrives as one skewed partition; the lines are spread over the shuffle
-    partitions by a hash of their position, so staging and decoding run on
-    all tasks whatever one member's size."""
+    per member."""
     lines = members.where(F.col("status") == "line")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = ["bucket", "key", "member_name", "line_no"]
-    return _cleanly_extracted(members, lines).select(*cols, "line").repartition(tasks, *cols)
+    return _cleanly_extracted(members, lines).select("bucket", "key", "member_name", "line_no", "line")
 
 
-def curated_member_rows(lines: DataFrame, precision: int = 3) -> DataFrame:
-    classified = jsonlines.classify_lines(lines)
-    good = classified.where(F.col("line_kind") == "good")
-    return curation.curate(good, precision).select(*CURATED_MEMBER_COLUMNS)
+def parse_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members' lines, parsed once: good ones, and bad ones with their text."""
+    parsed = jsonlines.classify_lines(member_lines(members)).checkpoint(eager=True)
+    bad = parsed.where(F.col("line_kind") == "bad").select(
+        "bucket", "key", "member_name", "line_no", F.col("line").alias("text"))
+    return parsed.where(F.col("line_kind") == "good"), bad
 
 
 def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manifests: DataFrame,
-           out_root: str, precision: int = 3, pipeline: str = integrity.DEFAULT_PIPELINE,
+           out: str | Locations, precision: int = 3, pipeline: str = integrity.DEFAULT_PIPELINE,
            batch_id: str | None = None) -> DataFrame:
     """Run one ingestion batch; return the outcomes of the announced archives.
 
+    ``out`` is a root for every output, or the locations one by one. The heatmap
+    adds up over the batches of a location, so they share one ``precision``.
+
     Archives that already have an outcome from an earlier batch are skipped, so
     a location takes one batch after another. Outcomes are written last: a batch
     that has them is finished and running it again changes nothing, even when
     the originals are gone. One that was interrupted keeps its stored verdicts
     and quarantine ledger.
     """
-    loc = Locations(out_root)
+    loc = out if isinstance(out, Locations) else Locations(out)
     batch = batch_of(arrivals) if batch_id is None else str(batch_id)
     announced = arrivals.select("bucket", "key").distinct()
     done = sinks.read_if_written(spark, loc.outcomes)
@@ -182,32 +198,23 @@ def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manife
     moved = ledger.where(~F.col("copied") | F.col("copy_verified")).select("bucket", "key")
     q_alerts = integrity.quarantine_alerts(v.join(moved, ["bucket", "key"], "left_semi"), pipeline)
 
-    # 3. Extraction into a staging table of lines.
-    members = members_of(v, archives).checkpoint(eager=True)
-    status = extraction_status(members)
-    lines = member_lines(members)
-    staged = lines.select(F.concat(integrity.extraction_prefix("key"), F.col("member_name")).alias("path"),
-                          "line_no", "line", "bucket", "key", "member_name")
-    sinks.append_records(staged, loc.staging, batch)
-
-    # 4. Curation of the staged lines of cleanly extracted archives.
-    staged = sinks.read_batch(spark, loc.staging, staged.schema, batch)
-    classified = jsonlines.classify_lines(staged.select("bucket", "key", "member_name", "line_no",
-                                                        "line")).checkpoint(eager=True)
-    bad = classified.where(F.col("line_kind") == "bad").select(
-        "bucket", "key", "member_name", "line_no", F.col("line").alias("text"))
+    # 3. Extraction into a staging table.
+    members = stage_members(v, archives, loc.staging, batch)
+
+    # 4. Curation of the staged lines; the heatmap adds this batch's sums.
+    good, bad = parse_members(members)
     sinks.append_records(bad, loc.bad_lines, batch)
-    curated = curation.curate(classified.where(F.col("line_kind") == "good"), precision) \
-        .select(*CURATED_MEMBER_COLUMNS)
+    curated = curation.curate(good, precision).select(*CURATED_MEMBER_COLUMNS)
     sinks.write_curated(curated, loc.curated, batch_id=batch)
-    curated_all = spark.read.schema(curated.schema.add("batch_id", "string")).parquet(loc.curated)
-    sinks.write_heatmap(curation.intersection_heatmap(curated_all, precision, rounded=True),
-                        loc.curated)
-    counts = curated_all.where(F.col("batch_id") == batch).groupBy("bucket", "key").agg(
-        F.count(F.lit(1)).alias("ping_count"))
+    written = sinks.read_batch(spark, loc.curated, curated.schema, batch)
+    store = loc.curated.rstrip("/") + "_heatmap_store"
+    incremental.merge_batches(spark, store, incremental.heatmap_partials(written, "batch_id", precision, rounded=True))
+    heat = incremental.read_cumulative(spark, store, precision)
+    sinks.write_heatmap(heat.select(*schemas.HEATMAP.fieldNames()), loc.curated)
+    counts = written.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("ping_count"))
 
     # 5. Outcomes and failure alerts.
-    outcomes = integrity.outcome_for(v, status, counts).checkpoint(eager=True)
+    outcomes = integrity.outcome_for(v, extraction_status(members), counts).checkpoint(eager=True)
     alerts = q_alerts.unionByName(
         integrity.failure_alerts(outcomes, pipeline).drop("location"))
     (alerts.withColumn("batch_id", F.lit(batch)).write.mode("overwrite")
@@ -269,48 +276,55 @@ def quarantine_alerts(spark: SparkSession, root: str,
     return integrity.quarantine_alerts(validated(*_tables(spark, root)), pipeline)
 
 
-def extract_archives(spark: SparkSession, root: str) -> DataFrame:
+def staged_members(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+    """Validate the announced archives and stage the members of the valid ones."""
     arrivals, archives, manifests = _tables(spark, root)
-    return member_listing(members_of(validated(arrivals, archives, manifests), archives))
+    return stage_members(validated(arrivals, archives, manifests), archives,
+                         staging or fresh_location(spark, "staging"), batch_of(arrivals))
 
 
-def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
-    listing = extract_archives(spark, root)
+def extract_archives(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+    """Stage the members of every valid archive and list them."""
+    return member_listing(staged_members(spark, root, staging))
+
+
+def extraction_summary(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+    """Stage the members of every valid archive and report each archive's total."""
+    listing = extract_archives(spark, root, staging)
     return listing.groupBy("bucket", "key", "extracted_prefix").agg(
         F.count(F.lit(1)).alias("file_count"), F.sum("size_bytes").cast("bigint").alias("total_bytes"))
 
 
 def record_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Manifest record count against the non-blank lines extracted."""
-    arrivals, archives, manifests = _tables(spark, root)
-    v = validated(arrivals, archives, manifests)
-    members = members_of(v, archives)
-    lines = member_lines(members).where(~jsonlines.is_blank("line"))
-    counted = lines.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("lines"))
-    extracted = member_listing(members).select("bucket", "key").distinct()
+    arrivals, _, manifests = _tables(spark, root)
+    extracted = staged_members(spark, root).groupBy("bucket", "key").agg(
+        F.bool_and(F.col("status").isin("ok", "line")).alias("clean"),
+        F.count(F.when(F.col("status") == "line", True)).alias("lines")).where("clean")
     scanned = landing.scan_manifests(manifests).select("bucket", "manifest_key", "record_count")
-    out = extracted.join(v.select("bucket", "key", "manifest_key"), ["bucket", "key"]) \
-        .join(scanned, ["bucket", "manifest_key"], "left") \
-        .join(counted, ["bucket", "key"], "left")
-    n = F.coalesce(F.col("lines"), F.lit(0).cast("bigint"))
+    out = extracted.join(integrity.resolve_arrivals(arrivals), ["bucket", "key"]) \
+        .join(scanned, ["bucket", "manifest_key"], "left")
     status = F.when(F.col("record_count").isNull(), "unknown") \
-        .when(F.col("record_count") == n, "match").otherwise("mismatch")
-    return out.select("bucket", "key", "record_count", n.alias("lines"), status.alias("status"))
+        .when(F.col("record_count") == F.col("lines"), "match").otherwise("mismatch")
+    return out.select("bucket", "key", "record_count", "lines", status.alias("status"))
 
 
-def curate_archive_pings(spark: SparkSession, root: str, precision: int = 3) -> DataFrame:
-    """Curated ping rows made from the members of cleanly extracted archives."""
-    arrivals, archives, manifests = _tables(spark, root)
-    v = validated(arrivals, archives, manifests)
-    members = members_of(v, archives)
-    return curated_member_rows(member_lines(members), precision)
+def curate_archive_pings(spark: SparkSession, root: str, precision: int = 3,
+                         bad_lines: str | None = None) -> DataFrame:
+    """Curated ping rows made from the members of cleanly extracted archives;
+    lines that are no JSON object are written to ``bad_lines``."""
+    good, bad = parse_members(staged_members(spark, root))
+    bad.write.mode("append").parquet(bad_lines or fresh_location(spark, "quarantined-lines"))
+    return curation.curate(good, precision).select(*CURATED_MEMBER_COLUMNS)
 
 
-def ingest_archives(spark: SparkSession, root: str, out_root: str | None = None,
-                    precision: int = 3) -> DataFrame:
-    """Run the batch ingestion over the landing tables; return outcomes."""
-    out_root = out_root or fresh_location(spark, "ingest")
-    return ingest(spark, *_tables(spark, root), out_root, precision)
+def ingest_archives(spark: SparkSession, root: str, out_root: str | None = None, precision: int = 3,
+                    quarantine: str | None = None, staging: str | None = None,
+                    curated: str | None = None) -> DataFrame:
+    """Run the batch ingestion over the landing tables in ``root``; return outcomes.
+    Quarantine, staging and curated data may have locations outside ``out_root``."""
+    out = Locations(out_root or fresh_location(spark, "ingest"), quarantine, staging, curated)
+    return ingest(spark, *_tables(spark, root), out, precision)
 
 
 def quarantine_archives(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

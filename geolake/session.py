@@ -88,15 +88,3 @@ def join_path(base: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
-
-
-def local_path(uri: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)

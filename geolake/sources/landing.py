@@ -6,8 +6,9 @@ import hashlib
 import sys
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,18 +74,13 @@ DIGEST_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
 def _digest_file(path: str):
     h = hashlib.md5()
     size = 0
-    local = path[len("file:"):] if path.startswith("file:") else path
-    while local.startswith("//"):
-        local = local[1:]
     try:
-        with open(local, "rb") as fh:
-            while True:
-                chunk = fh.read(HASH_CHUNK_BYTES)
-                if not chunk:
-                    break
+        storage, name = fs.FileSystem.from_uri(path)
+        with storage.open_input_stream(name) as stream:
+            while chunk := stream.read(HASH_CHUNK_BYTES):
                 h.update(chunk)
                 size += len(chunk)
-    except OSError as exc:
+    except (OSError, ValueError) as exc:
         return (path, None, None, f"{type(exc).__name__}: {exc}")
     return (path, h.hexdigest(), size, None)
 
@@ -96,20 +92,9 @@ def _digest_batches(batches):
 
 
 def digest_paths(paths: DataFrame) -> DataFrame:
-    """MD5 and size of files named in a ``path`` column, hashed on the
+    """MD5 and size of files named in a ``path`` column (local paths or URIs of
+    any storage that pyarrow opens), hashed on the
     executors in 8 MiB chunks, so objects of any size (including those over
     the 2 GiB a binary column can hold) use bounded memory. Read errors
     become an ``error`` value instead of failing the job."""
     return paths.select("path").mapInPandas(_digest_batches, DIGEST_SCHEMA)
-
-
-def list_landing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """List files under a landing folder without reading their contents.
-
-    Spark's file listing skips names starting with '_' or '.', so a landing
-    folder listed this way can miss objects; jobs take an explicit table of
-    objects or notifications when completeness matters.
-    """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).load(root)
-            .select("path", F.col("length").alias("size_bytes"), "modificationTime"))

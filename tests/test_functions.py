@@ -125,11 +125,11 @@ def test_zorder_keeps_neighbours_close(spark):
 
 
 def test_json_lines_keep_large_ids_and_survive_lone_surrogates(spark):
-    from geolake.functions.jsondoc import decode_ping_line_col
+    from geolake.sources.jsonlines import classify_lines
 
     lines = ['{"ping_id": 9007199254740993}', "{broken", '{"device_id": "\\ud800x"}', '{"lat": "\u0661.5"}']
-    got = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string").coalesce(1) \
-        .select("i", decode_ping_line_col("line").alias("d")).orderBy("i").select("d.*").collect()
-    assert [r["is_object"] for r in got] == [True, False, True, True]
+    made = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string").coalesce(1)
+    got = classify_lines(made).orderBy("i").collect()
+    assert [r["line_kind"] for r in got] == ["good", "bad", "good", "good"]
     assert got[0]["ping_id"] == 9007199254740993
     assert got[2]["device_id"] == "\ufffdx" and got[3]["lat"] is None
