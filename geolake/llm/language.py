@@ -96,8 +96,13 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
         seen[term] = texts
     weight = np.log((seen[-1] + 1) / (seen[:-1] + 1)).astype(np.float32) + 0.1
 
+    # Hashes are uniform, so the smallest ones of a language lie under a bound that
+    # follows from its size: few rows are ranked, however many there are.
+    size = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")))
+    low = known.select("id", "lang").join(size, "lang").where(
+        (F.xxhash64("id") / F.lit(2.0**64) + 0.5) * F.col("size") < 4 * sample + 100)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample).select("id")
+    chosen = low.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample).select("id")
     texts = known.join(F.broadcast(chosen.distinct()), "id", "left_semi").select("lang", "text").toArrow()
     model = Centroids(weight, np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(0, np.float32))
     languages = texts["lang"].to_numpy()
