@@ -31,7 +31,8 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(root, name))
+    # A plain path must be a folder here; a pattern may match a file as well.
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")
 
 
 def _run(query) -> None:

@@ -96,3 +96,5 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
     spark.read.parquet(f"{sf0001}/pings.parquet").repartition(3).write.parquet(f"{scratch}/pings.parquet")
     streamed = {tuple(r) for r in jobs.heatmap_stream(spark, scratch).collect()}
     assert streamed == {tuple(r) for r in pings.intersection_heatmap(spark, sf0001).collect()}
+    # The same table stored as one file.
+    assert {tuple(r) for r in jobs.heatmap_stream(spark, sf0001).collect()} == streamed
