@@ -2,10 +2,10 @@
 
 Benchmark passages become TF-IDF vectors whose weights count over all
 documents. A randomised singular value decomposition, summed on the executors,
-gives a small latent space; windows of a document whose cosine with a passage
-is high there are candidates. The longest common subsequence of words then
-confirms them, and a looser match counts only if the passage's answer is there
-as well, which catches paraphrases.
+gives a small latent space; windows of a document, about as long as a passage,
+that hold much of its weight there are candidates. The longest common
+subsequence of words then confirms them, and a looser match counts only if the
+passage's answer is there as well, which catches paraphrases.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from geolake.llm.text import blocks, flat, hash_runs, row_of, split_words
 
 FACTORS = 128
 STEP = 16
-WINDOW = 4
-LEAST_COSINE = 0.6
-# Share of a passage's weight that a window must hold.
+# Share of a passage's weight that a window must hold. What else it holds does
+# not count against it, so the words around a copy can't hide it.
 LEAST_WEIGHT = 0.5
 SURE = 0.8
 PARAPHRASE = 0.6
@@ -34,8 +33,18 @@ ANSWER = 0.6
 LEAST_WORDS = 8
 # Passages searched for at once; a larger benchmark is searched in such blocks.
 BLOCK = 2000
-# Terms in more than this share of documents say nothing.
-COMMON = 0.05
+# Weight of a term that every document has. A passage stays findable however
+# many documents hold it, and with it all its words.
+LEAST_TERM = 0.1
+
+
+def window_steps(words: int) -> int:
+    """Steps of the windows in which a passage of so many words is looked for.
+
+    They hold a copy whole wherever it begins. Longer ones are up to a fifth
+    longer than that, so that few different sizes occur."""
+    least = -(-(words + STEP - 1) // STEP)
+    return max(least, int(2 ** (np.ceil(4 * np.log2(least)) / 4)))
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +75,7 @@ class Passages:
     length: np.ndarray | None = None
 
     def __post_init__(self):
+        self.steps = np.array([window_steps(len(own)) for own in self.words])
         self.slot = np.full(1 << 18, -1, np.int32)
         self.slot[self.term >> np.uint64(46)] = np.arange(len(self.term))
         self.crowded = len(self.term) > np.count_nonzero(self.slot >= 0)
@@ -106,7 +116,7 @@ def _term_weights(docs: DataFrame, passages: Passages) -> np.ndarray:
     for term, texts in docs.mapInArrow(spread, "term int, texts long").groupBy("term").agg(F.sum("texts")).collect():
         seen[term] = texts
     share = (seen[:-1] + 1) / (seen[-1] + 1)
-    return np.where(share > COMMON, 0, -np.log(np.minimum(share, 1))).astype(np.float32)
+    return (LEAST_TERM - np.log(np.minimum(share, 1))).astype(np.float32)
 
 
 def _latent_basis(items: DataFrame, passages: Passages, factors: int) -> np.ndarray:
@@ -170,31 +180,36 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _candidates(passages: Passages, hashed: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-    """Text, passage, first word and cosine of windows near a passage; the best
-    window for each text and passage."""
+    """Text, passage, first word and cosine of all windows near a passage; the
+    nearest come first for each text and passage."""
     at = passages.find(hashed)
     use = np.flatnonzero(at >= 0)
-    use = use[passages.weight[at[use]] > 0]
     if not len(use):
         return
     steps = -(-np.diff(first) // STEP)
     base = np.append(0, np.cumsum(steps))
     row = row_of(first)[use]
-    there, begin = np.unique(base[row] + (use - first[row]) // STEP, return_index=True)
-    total = np.zeros((base[-1] + WINDOW, passages.basis.shape[1]), np.float32)
-    total[there] = np.add.reduceat((passages.basis * passages.weight[:, None])[at[use]], begin)
-    last = np.repeat(base[1:], steps)
-    window = total[:base[-1]].copy()
-    for k in range(1, WINDOW):
-        window += total[k:base[-1] + k] * (np.arange(k, base[-1] + k) < last)[:, None]
-    near = window @ passages.latent.T
-    cosine = near / np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
-    at, item = np.nonzero((cosine >= LEAST_COSINE) & (near >= LEAST_WEIGHT * passages.length))
+    step, place = np.divmod(use - first[row], STEP)
+    step += base[row] + 1
+    vector = passages.basis * passages.weight[:, None]
+    total = np.zeros((base[-1] + 1, vector.shape[1]), np.float32)
+    for k in range(STEP):
+        own = place == k
+        total[step[own]] += vector[at[use[own]]]
+    total = np.cumsum(total, axis=0, dtype=np.float64)
+    begin, last = np.arange(base[-1]), np.repeat(base[1:], steps)
+    found = []
+    for size in np.unique(passages.steps):
+        own = np.flatnonzero(passages.steps == size)
+        window = (total[np.minimum(begin + size, last)] - total[:-1]).astype(np.float32)
+        near = window @ passages.latent[own].T
+        at, item = np.nonzero(near >= LEAST_WEIGHT * passages.length[own])
+        found.append((at, own[item], near[at, item] / np.maximum(np.linalg.norm(window[at], axis=1), 1e-9)))
+    at, item, cosine = (np.concatenate(x) for x in zip(*found, strict=True))
     text = np.searchsorted(base, at, side="right") - 1
-    order = np.lexsort((-cosine[at, item], item, text))
-    best = order[np.append(True, (np.diff(text[order]) != 0) | (np.diff(item[order]) != 0))[:len(order)]]
-    word = first[text[best]] + (at[best] - base[text[best]]) * STEP
-    yield from zip(text[best].tolist(), item[best].tolist(), word.tolist(), cosine[at[best], item[best]].tolist(), strict=True)
+    order = np.lexsort((-cosine, item, text))
+    word = first[text] + (at - base[text]) * STEP
+    yield from zip(*(x[order].tolist() for x in (text, item, word, cosine)), strict=True)
 
 
 def leaks(text: Column, model: list[Passages]) -> Column:
@@ -210,13 +225,21 @@ def leaks(text: Column, model: list[Passages]) -> Column:
             found: list[list] = [[] for _ in range(len(block))]
             hashed, first = word_hashes(block)
             for passages in model:
+                pair, searched = None, []
                 for row, item, word, near in _candidates(passages, hashed, first):
                     own, answer = passages.words[item], passages.answer[item]
-                    region = hashed[max(first[row], word - len(own)):min(first[row + 1], word + WINDOW * STEP + len(own))]
+                    if pair != (row, item):
+                        pair, searched = (row, item), []
+                    end = min(first[row + 1], word + passages.steps[item] * STEP)
+                    if any(a <= word and end <= b for a, b in searched):
+                        continue
+                    searched.append((max(first[row], word - len(own)), min(first[row + 1], end + len(own))))
+                    region = hashed[slice(*searched[-1])]
                     overlap = common_words(own, region) / len(own)
                     answered = common_words(answer, region) / max(1, len(answer))
                     if overlap >= SURE or overlap >= PARAPHRASE and answered >= ANSWER:
                         found[row].append({"item": str(passages.item[item]), "cosine": near, "overlap": overlap, "answer": answered})
+                        searched = [(first[row], first[row + 1])]
             out += found
         return pa.array(out, pa.list_(kind))
 

@@ -85,6 +85,19 @@ def test_leaks_are_found_whole_and_paraphrased(spark):
     assert all(not r[0] for r in docs.select(decontamination.leaks(docs["text"], none)).collect())
 
 
+def found_leaks(spark, texts: list[str], items: list[tuple[int, str]]) -> dict[int, list[str]]:
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA)
+    model = decontamination.fit(docs, spark.createDataFrame(items, "item_id long, text string"))
+    return {r[0]: [x["item"] for x in r[1]] for r in docs.select("doc_id", decontamination.leaks(docs["text"], model)).collect() if r[1]}
+
+
+def test_a_passage_in_a_third_of_the_documents_is_found_in_each(spark):
+    items = [(i, prose(60 + i, 4)) for i in range(6)]
+    texts = [f"{prose(200 + i)} {items[0][1] if i % 3 == 0 else ''} {prose(300 + i)}" for i in range(30)]
+    assert found_leaks(spark, texts, items) == {i: ["0"] for i in range(0, 30, 3)}
+    assert found_leaks(spark, texts[:1], items) == {0: ["0"]}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(30):
