@@ -98,6 +98,12 @@ def test_a_passage_in_a_third_of_the_documents_is_found_in_each(spark):
     assert found_leaks(spark, texts[:1], items) == {0: ["0"]}
 
 
+def test_passages_of_any_length_are_found(spark):
+    items = [(i, prose(80 + i, sentences)) for i, sentences in enumerate((2, 12, 25, 60, 250))]
+    texts = [f"{prose(400 + i, 9)} {text} {prose(500 + i, 9)}" for i, text in items]
+    assert found_leaks(spark, texts + [f"plain filler {i}" for i in range(300)], items) == {i: [str(i)] for i, _ in items}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(30):
