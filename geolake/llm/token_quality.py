@@ -25,7 +25,7 @@ LEAST_WORDS = 50
 REPEATED = 0.5
 # Half the width of a band in interquartile ranges of the language's documents.
 BAND = 4.0
-MEASURES = {"chars_per_token": 0.15, "fallback_share": 0.02, "token_entropy": 0.4}
+MEASURES = {"chars_per_token": 0.15, "fallback_share": 0.02, "token_entropy": 0.05}
 
 SCHEMA = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "n_tokens long, chars_per_token double, fallback_share double, token_entropy double")

@@ -86,6 +86,31 @@ def test_repeated_words_and_lines_are_counted(spark):
     assert (got[3]["word_chars"], got[3]["n_symbols"]) == (5, 4) and got[4]["kept"]
 
 
+def quality_of(spark, texts: list[str]) -> list:
+    docs = spark.createDataFrame([(i, t, "aa", 0) for i, t in enumerate(texts)], SCHEMA)
+    return sorted(token_quality.judge(docs).collect(), key=lambda r: r["doc_id"])
+
+
+def varied(seed: int, words: int, vocabulary: int = 3000) -> str:
+    """Made-up words, some of them far more frequent than others."""
+    rng = random.Random(seed)
+    named = ["".join(rng.choice(["ka", "ter", "mi", "son", "lo", "ring", "ve", "da"]) for _ in range(3)) for _ in range(vocabulary)]
+    return " ".join(named[int(vocabulary ** rng.random()) - 1] for _ in range(words))
+
+
+def salad(seed: int, words: int, vocabulary: int) -> str:
+    """A few made-up words in random order."""
+    rng = random.Random(seed)
+    named = varied(seed, 4 * vocabulary).split()
+    named = sorted(set(named))[:vocabulary]
+    return " ".join(rng.choice(named) for _ in range(words))
+
+
+def test_few_words_in_random_order_are_rejected(spark):
+    got = quality_of(spark, [varied(i, 1100) for i in range(60)] + [salad(99, 1100, 20)])
+    assert not got[60]["base_failed"] and [r["doc_id"] for r in got if not r["kept"]] == [60]
+
+
 def test_patterns_and_the_field_find_personal_data():
     text = "a.b@c.de x@y @ 1.2.3.4 1.2.3.999 or 4111 1111 1111 1111 and 4111-1111-1111-1112, +1 (555) 010-9999 z@q.ru.%w@e.fr"
     found = [(pii.KINDS[k], text[a:b]) for k, a, b in pii.pattern_spans(text)]
