@@ -25,6 +25,8 @@ LEAST_WORDS = 50
 REPEATED = 0.5
 # Half the width of a band in interquartile ranges of the language's documents.
 BAND = 4.0
+# Fewer documents of a length don't make a band: it would span them all.
+LEAST_TEXTS = 20
 MEASURES = {"chars_per_token": 0.15, "fallback_share": 0.02, "token_entropy": 0.05}
 
 SCHEMA = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -88,6 +90,19 @@ def measure_block(texts: pa.Array, folder: str) -> list[np.ndarray]:
             np.bincount(row, -share * np.log2(share), minlength=len(tokens)) / np.log2(some + 1)]
 
 
+def _bands(passed: DataFrame) -> DataFrame:
+    """Quartiles of each measure for every language and length.
+
+    A length with few documents has those of the nearest length with enough, or
+    of the whole language if there is none."""
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_band") for m in MEASURES]
+    found = passed.rollup("lang", "length").agg(F.count("*").alias("texts"), *quartiles).where("lang is not null")
+    usable = found.where((F.col("texts") >= LEAST_TEXTS) | F.col("length").isNull()).withColumnRenamed("length", "near").drop("texts")
+    distance = F.struct(F.col("near").isNull(), F.abs(F.col("near") - F.col("length")), F.col("near"))
+    return found.where("length is not null").select("lang", "length").join(usable, "lang").groupBy("lang", "length").agg(
+        *[F.min_by(f"{m}_band", distance).alias(f"{m}_band") for m in MEASURES])
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           folder: str | None = None, band: float = BAND) -> DataFrame:
     """Measures of every document and whether it is kept.
@@ -95,8 +110,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     Counts are over whole texts; null, empty and blank texts have no words and
     fail. ``token_entropy`` is relative to the most that so many tokens can
     have. Bands come from all documents of a language and a length (to a factor
-    of two) that pass the count rules, as short texts vary more; a null language
-    is one of its own. Repeated rows are judged each for
+    of two) that pass the count rules, as short texts vary more; where these are
+    few, from the nearest length. A null language is one of its own. Repeated rows are judged each for
     itself, and other columns are ignored.
     """
     folder = tokenizer_folder(folder)
@@ -114,8 +129,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > REPEATED * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed).withColumn("lang", F.coalesce("lang", F.lit(""))).withColumn(
         "length", F.floor(F.log2(F.col("n_words") + 1)))
-    bands = judged.where("not base_failed").groupBy("lang", "length").agg(
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_band") for m in MEASURES])
+    bands = _bands(judged.where("not base_failed"))
     inside = F.lit(True)
     for m, least in MEASURES.items():
         low, middle, high = (F.col(f"{m}_band")[i] for i in range(3))

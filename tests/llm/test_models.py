@@ -111,6 +111,11 @@ def test_few_words_in_random_order_are_rejected(spark):
     assert not got[60]["base_failed"] and [r["doc_id"] for r in got if not r["kept"]] == [60]
 
 
+def test_the_only_text_of_its_length_is_judged_too(spark):
+    got = quality_of(spark, [varied(i, 1100) for i in range(60)] + [salad(98, 2200, 30), varied(97, 2200)])
+    assert not got[60]["base_failed"] and [r["doc_id"] for r in got if not r["kept"]] == [60]
+
+
 def test_patterns_and_the_field_find_personal_data():
     text = "a.b@c.de x@y @ 1.2.3.4 1.2.3.999 or 4111 1111 1111 1111 and 4111-1111-1111-1112, +1 (555) 010-9999 z@q.ru.%w@e.fr"
     found = [(pii.KINDS[k], text[a:b]) for k, a, b in pii.pattern_spans(text)]
