@@ -2,8 +2,8 @@
 
 Texts become normalised TF-IDF vectors of hashed letter trigrams. A spherical
 k-means splits each language's sample into a few clusters, and a text gets the
-language of the centroid with the greatest cosine. A text farther from it than
-any text of the language's sample was, with some slack, is rejected.
+language of the centroid with the greatest cosine. A text much farther from it
+than nearly all texts of the language and of about its length is rejected.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ UNKNOWN = "und"
 SAMPLE = 400
 CLUSTERS = 4
 SLACK = 0.5
+# Share of a language's texts of a length that may be odd without moving its bound.
+ODD = 0.05
+# A length with fewer texts has no bound of its own.
+LEAST_TEXTS = 20
+LENGTHS = 32
 
 # Bytes that are no letters read as a space; bytes over 0x7F belong to letters.
 _LETTER = np.where((LOWER >= ord("a")) & (LOWER <= ord("z")) | (np.arange(256) >= 0x80), LOWER, 0x20).astype(np.uint32)
@@ -51,7 +56,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 @dataclass
 class Centroids:
     """What ``fit`` learned: weights of trigrams, unit centroids with the
-    language of each, and the least cosine at which it accepts a text."""
+    language of each, and the least cosine at which it accepts a text of each
+    length."""
 
     weight: np.ndarray
     centre: np.ndarray
@@ -62,6 +68,23 @@ class Centroids:
         return _unit(np.log1p(counts) * self.weight)
 
 
+def _length(counts: np.ndarray) -> np.ndarray:
+    """Length of texts, to a factor of two, from their trigram counts."""
+    return np.minimum(np.log2(counts.sum(axis=1) + 1).astype(int), LENGTHS - 1)
+
+
+def _bounds(cosine: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Least cosine to accept at each length. Longer texts are nearer to their
+    centroid, so a length with few texts has the bound of the next shorter one."""
+    out, bound = np.zeros(LENGTHS, np.float32), cosine.min()
+    for k in range(LENGTHS):
+        own = cosine[length == k]
+        if len(own) >= LEAST_TEXTS:
+            bound = np.quantile(own, ODD)
+        out[k] = bound * SLACK
+    return out
+
+
 def _cluster(vectors: np.ndarray, clusters: int) -> np.ndarray:
     """Spherical k-means from evenly spaced texts; empty clusters are left out."""
     centre = vectors[np.unique(np.linspace(0, len(vectors) - 1, clusters).astype(int))]
@@ -104,16 +127,18 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = low.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample).select("id")
     texts = known.join(F.broadcast(chosen.distinct()), "id", "left_semi").select("lang", "text").toArrow()
-    model = Centroids(weight, np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(0, np.float32))
+    model = Centroids(weight, np.zeros((0, DIMENSIONS), np.float32), [], np.zeros((0, LENGTHS), np.float32))
     languages = texts["lang"].to_numpy()
     counts = [trigram_counts(block) for chunk in texts["text"].chunks for block in blocks(chunk, rows=512)]
     vectors = model.vectors(np.concatenate(counts)) if counts else model.centre
+    length = np.concatenate([np.zeros(0, int), *map(_length, counts)])
     for language in sorted(set(languages)):
-        own = vectors[(languages == language) & (np.abs(vectors).sum(axis=1) > 0)]
+        chosen = (languages == language) & (np.abs(vectors).sum(axis=1) > 0)
+        own = vectors[chosen]
         if len(own):
             centre = _cluster(own, clusters)
-            farthest = (own @ centre.T).max(axis=1).min()
-            model.least = np.append(model.least, [farthest * SLACK] * len(centre))
+            bounds = _bounds((own @ centre.T).max(axis=1), length[chosen])
+            model.least = np.concatenate([model.least, [bounds] * len(centre)])
             model.centre = np.concatenate([model.centre, centre])
             model.language += [language] * len(centre)
     return model
@@ -131,7 +156,8 @@ def identify(text: Column, model: Centroids) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         names, scores, out = [], [], []
         for block in blocks(texts, rows=512):
-            near = model.vectors(trigram_counts(block)) @ model.centre.T
+            counts = trigram_counts(block)
+            near = model.vectors(counts) @ model.centre.T
             letters = pc.match_substring_regex(block, r"\pL").to_numpy(zero_copy_only=False)
             if not len(model.language):
                 letters, near = np.zeros_like(letters), np.zeros((len(block), 1), np.float32)
@@ -139,7 +165,7 @@ def identify(text: Column, model: Centroids) -> Column:
             score = np.clip(near[np.arange(len(block)), best], 0, 1).astype(np.float64)
             names += [model.language[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), letters.tolist(), strict=True)]
             scores.append(np.where(letters, score, 0.0))
-            out.append(~letters | (score < (model.least[best] if len(model.language) else 2)))
+            out.append(~letters | (score < (model.least[best, _length(counts)] if len(model.language) else 2)))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([[], *scores])),
                                            pa.array(np.concatenate([np.zeros(0, bool), *out]))], fields=kinds)
 

@@ -63,6 +63,17 @@ def test_languages_are_told_apart(spark):
     assert {r[0]["lang"] for r in docs.select(nothing).collect()} == {"und"}
 
 
+def test_long_texts_like_no_language_are_rejected_despite_odd_ones(spark):
+    rng = random.Random(5)
+    odd = [(200 + i, "".join(rng.choice("qxzjvkw") for _ in range(5)), "ab"[i % 2] * 2, 0) for i in range(12)]
+    known = [(i, text_in("ab"[i % 2] * 2, i), "ab"[i % 2] * 2, 0) for i in range(120)]
+    letters = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(2000))
+    signs = " ".join("".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(2)) for _ in range(2000))
+    found = language.identify(F.col("text"), language.fit(spark.createDataFrame(known + odd, SCHEMA)))
+    docs = spark.createDataFrame([*known, (900, letters, None, 0), (901, signs, None, 0), (902, text_in("aa", 902, 2000), None, 0)], SCHEMA)
+    assert {r[0] for r in docs.select("doc_id", found["rejected"]).collect() if r[1]} == {900, 901}
+
+
 def test_toxic_texts_are_learned(spark):
     made = [(i, text_in("aa", i) + (" you grobbling fool" if i % 6 == 0 else ""), "aa", 0) for i in range(240)]
     docs = spark.createDataFrame(made + [(900, None, None, 0), (901, "", None, 0)], SCHEMA)
