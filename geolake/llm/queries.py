@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.llm import decontamination, language, language_model, packing, pii, simhash, spans, token_quality, token_store, toxicity
+from geolake.llm import (decontamination, language, language_model, packing, pii, prefix_tree, simhash, spans, token_quality,
+                         token_store, toxicity)
 from geolake.session import fresh_location
 from geolake.sources.tables import read_table
 
@@ -92,3 +97,39 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_location(spark, "token-store")
     token_store.write_store(read_table(spark, root, "documents"), path)
     return token_store.read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def digest_lists(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """SHA-256 of each key's integers in ascending order, joined by commas, as
+    ``digest``. A list may be of any length: it is joined in short pieces all
+    over the cluster, and a task then reads the pieces one after the other."""
+    pieces = rows.groupBy(key, F.floor(F.col(value) / 256).alias("piece")).agg(F.array_sort(F.collect_list(value)).alias("part"))
+    pieces = pieces.select(key, F.array_join(F.col("part").cast("array<string>"), ",").alias("part"), "piece")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, current, hashed = None, None, None
+        for batch in batches:
+            kind, done = batch.schema.field(0).type, []
+            for at, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if hashed is not None and at == current:
+                    hashed.update(b"," + part.encode())
+                    continue
+                if hashed is not None:
+                    done.append((current, hashed.hexdigest()))
+                current, hashed = at, hashlib.sha256(part.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], kind), pa.array([d[1] for d in done], pa.string())],
+                                             [key, "digest"])
+        if hashed is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([current], kind), pa.array([hashed.hexdigest()])], [key, "digest"])
+
+    kind = rows.schema[key].dataType.simpleString()
+    return pieces.repartition(key).sortWithinPartitions(key, "piece").mapInArrow(digest, f"{key} {kind}, digest string")
+
+
+def shared_beginnings(turns: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with totals for all that
+    begin so and a digest of those that end there."""
+    tree = prefix_tree.build(turns)
+    nodes = tree.nodes.join(digest_lists(tree.ends, "node", "conv_id"), "node", "left")
+    return nodes.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
