@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.llm import (decontamination, language, language_model, packing, pii, prefix_tree, simhash, spans, token_quality,
-                         token_store, toxicity)
+from geolake.llm import (decontamination, exact_copies, language, language_model, packing, pii, prefix_tree, simhash, spans,
+                         token_quality, token_store, toxicity)
 from geolake.session import fresh_location
 from geolake.sources.tables import read_table
 
@@ -133,3 +133,8 @@ def shared_beginnings(turns: DataFrame) -> DataFrame:
     nodes = tree.nodes.join(digest_lists(tree.ends, "node", "conv_id"), "node", "left")
     return nodes.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
                         F.col("saved_bytes").alias("saved_tokens"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text."""
+    return exact_copies.find_copies(read_table(spark, root, "documents"))
