@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.llm import (decontamination, exact_copies, language, language_model, packing, pii, prefix_tree, simhash, spans,
-                         token_quality, token_store, toxicity)
+from geolake.llm import (decontamination, exact_copies, language, language_model, packing, periodic_runs, pii, prefix_tree, simhash,
+                         spans, token_quality, token_store, toxicity)
 from geolake.session import fresh_location
 from geolake.sources.tables import read_table
 
@@ -138,3 +138,16 @@ def shared_beginnings(turns: DataFrame) -> DataFrame:
 def equal_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays of those with the same text."""
     return exact_copies.find_copies(read_table(spark, root, "documents"))
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """Number of stretches in every document that repeat the same words over and
+    over, the longest one, and digests of all and of the text without repeats."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("most"),
+                         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("most.start"), F.col("most.length"), -F.col("most.period")
+    return found.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
