@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geolake import schemas
 from geolake.functions.keys import agency_of, copy_source, derive_manifest_key
 from geolake.sources.landing import digest_objects
 
@@ -79,17 +80,32 @@ def pair_manifests(arrivals: DataFrame, archives: DataFrame, manifests: DataFram
                       "notifications")
 
 
-def validate_archives(arrivals: DataFrame, archives: DataFrame, checked: DataFrame) -> DataFrame:
+# So many keys of archives, some 20 MB, may be sent to every task.
+MOST_SENT_KEYS = 200_000
+
+
+def validate_archives(arrivals: DataFrame, archives: DataFrame, checked: DataFrame, in_time: bool = False) -> DataFrame:
     """One checksum verdict per announced archive; the first failure wins.
 
-    Bodies are hashed where they are read, so the joins move digests and
-    sizes only, never a body. A digest counts only when the manifest passed.
-    ``failure_reason`` holds a stable code and ``failure_detail`` the free text.
+    Manifests are checked first, and only archives whose manifest passed are
+    hashed. Bodies are hashed where they are read, so the joins move digests and
+    sizes only, never a body. (Where the keys are too many to send to every task,
+    picking archives would move bodies, which costs more than hashing them all.)
+    With ``in_time``, manifests that landed after an archive's first notification
+    don't count. ``failure_reason`` holds a stable code and ``failure_detail`` the
+    free text; ``manifest_landed_at`` is the time of the manifest used.
     """
     resolved = resolve_arrivals(arrivals)
     m = checked.select("bucket", "manifest_key", F.lit(True).alias("__m_found"), "status",
-                       "md5_check", "expected_md5", F.col("detail").alias("__m_detail"))
-    paired = resolved.join(m, ["bucket", "manifest_key"], "left")
+                       "md5_check", "expected_md5", F.col("detail").alias("__m_detail"),
+                       F.col("last_modified").alias("manifest_landed_at"))
+    on = [resolved[c] == m[c] for c in ("bucket", "manifest_key")]
+    if in_time:
+        on.append(m["manifest_landed_at"] <= resolved["first_arrived_at"])
+    paired = resolved.join(m, on, "left").drop(m["bucket"], m["manifest_key"]).checkpoint(eager=True)
+    passed = paired.where("md5_check = 'ok'").select("bucket", "key")
+    if passed.count() <= MOST_SENT_KEYS:
+        archives = archives.join(F.broadcast(passed), ["bucket", "key"], "left_semi")
     hashed = digest_objects(archives).select(
         "bucket", "key", F.col("md5").alias("__computed"), F.col("size_bytes").alias("__size"),
         F.lit(True).alias("__a_found"))
@@ -122,7 +138,7 @@ def validate_archives(arrivals: DataFrame, archives: DataFrame, checked: DataFra
         verdict(F.when(real, F.col("expected_md5")).otherwise(F.lit(""))).alias("expected_md5"),
         verdict(F.when(real, F.col("__size")).otherwise(F.lit(0).cast("bigint"))).alias("size_bytes"),
         verdict(copy_source("bucket", "key")).alias("copy_source"),
-        "failure_reason", "failure_detail")
+        "failure_reason", "failure_detail", "manifest_landed_at")
 
 
 def route_archives(validated: DataFrame) -> DataFrame:
@@ -162,30 +178,43 @@ def failure_alerts(outcomes: DataFrame, pipeline: str = DEFAULT_PIPELINE) -> Dat
                          F.lit("fatal").alias("failure_mode"))
 
 
-def quarantine_ledger(validated: DataFrame, archives: DataFrame,
-                      pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
-    """Ledger rows for archives with a false verdict; ``copied`` tells
-    whether a body exists to be copied."""
+def quarantine_ledger(validated: DataFrame, copies: DataFrame, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """Ledger rows for archives with a false verdict, with the metadata and tags of
+    their copies. ``copies`` comes from ``verify_copies``; ``copied`` tells whether
+    there was a body to copy."""
     rejected = validated.where(F.col("checksum_valid").eqNullSafe(False))
-    bodies = archives.select("bucket", "key").distinct().withColumn("copied", F.lit(True))
-    out = rejected.join(bodies, ["bucket", "key"], "left")
-    return out.select("bucket", "key", F.col("key").alias("quarantine_key"),
-                      F.col("failure_reason").alias("reason"), "expected_md5", "computed_md5",
-                      F.lit("quarantined").alias("status"), F.lit(pipeline).alias("pipeline"),
-                      F.coalesce("copied", F.lit(False)).alias("copied"))
-
-
-def quarantine_objects(ledger: DataFrame, archives: DataFrame) -> DataFrame:
-    """The copies to store in quarantine: body, metadata and tags."""
-    copies = archives.join(ledger.where("copied").select("bucket", "key", "reason", "expected_md5",
-                                                         "computed_md5", "pipeline"),
-                           ["bucket", "key"], "inner")
-    metadata = F.create_map(F.lit("quarantine-reason"), F.col("reason"),
-                            F.lit("expected-md5"), F.col("expected_md5"),
+    out = rejected.join(copies.select("bucket", "key", "original_md5", "copy_verified"), ["bucket", "key"], "left")
+    metadata = F.create_map(F.lit("quarantine-reason"), F.col("failure_reason"), F.lit("expected-md5"), F.col("expected_md5"),
                             F.lit("computed-md5"), F.col("computed_md5"))
-    tags = F.create_map(F.lit("status"), F.lit("quarantined"), F.lit("pipeline"), F.col("pipeline"))
-    return copies.select("bucket", "key", "body", F.md5("body").alias("body_md5"),
-                         metadata.alias("metadata"), tags.alias("tags"))
+    tags = F.create_map(F.lit("status"), F.lit("quarantined"), F.lit("pipeline"), F.lit(pipeline))
+    return out.select("bucket", "key", F.col("key").alias("quarantine_key"), F.col("failure_reason").alias("reason"),
+                      "expected_md5", "computed_md5", F.lit("quarantined").alias("status"), F.lit(pipeline).alias("pipeline"),
+                      F.col("original_md5").isNotNull().alias("copied"), metadata.alias("metadata"), tags.alias("tags"),
+                      F.coalesce("copy_verified", F.lit(False)).alias("copy_verified"))
+
+
+def released(outcomes: DataFrame, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """Ledger rows for archives that passed validation when they were tried again:
+    'released' if they were ingested, else still 'quarantined', for that failure."""
+    tried = outcomes.where("state != 'ChecksumFailed'")
+    status = F.when(F.col("error").isNull(), "released").otherwise("quarantined")
+    values = {"bucket": F.col("bucket"), "key": F.col("key"), "quarantine_key": F.col("key"), "reason": F.coalesce("error", F.lit("")),
+              "status": status, "pipeline": F.lit(pipeline), "copied": F.lit(True), "copy_verified": F.lit(True)}
+    return tried.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LEDGER])
+
+
+def verify_copies(rejected: DataFrame, originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Compare every rejected archive's copy with its original body.
+
+    ``originals`` and ``copies`` hold (bucket, key, md5, size_bytes), the copies as
+    read back from where they lie. ``copy_verified`` is true if both exist and agree
+    in both, else false, never null."""
+    original = originals.select("bucket", "key", F.col("md5").alias("original_md5"), "size_bytes")
+    copy = copies.select("bucket", "key", F.col("md5").alias("copy_md5"), F.col("size_bytes").alias("__copied"))
+    both = rejected.select("bucket", "key").join(original, ["bucket", "key"], "left").join(copy, ["bucket", "key"], "left")
+    same = (F.col("original_md5") == F.col("copy_md5")) & (F.col("size_bytes") == F.col("__copied"))
+    return both.select("bucket", "key", "original_md5", F.when(F.col("original_md5").isNotNull(), F.col("copy_md5")).alias("copy_md5"),
+                       "size_bytes", F.coalesce(same, F.lit(False)).alias("copy_verified"))
 
 
 def extraction_prefix(key="key"):

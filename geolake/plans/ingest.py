@@ -2,20 +2,23 @@
 
 ``ingest`` validates every announced archive against its manifest, stores
 the verdicts, copies rejects to quarantine (verified, with metadata and
-tags) and records them in a ledger with alerts, extracts valid archives to a
-staging table of lines, curates the good lines into partitioned Parquet with
-a heatmap, and writes one outcome per archive. Every output is written per
-batch id with dynamic partition overwrite, so replaying a batch adds nothing.
+tags) and records them in a ledger with alerts, unzips valid archives to
+staged files and a table of their lines, curates the good lines into
+partitioned Parquet with a heatmap, and writes one outcome per archive.
+``release`` takes back archives whose manifest landed too late. Every output is
+written per batch id with dynamic partition overwrite, so replaying a batch adds
+nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake import schemas, sinks
+from geolake import objects, schemas, sinks
 from geolake.functions.timeparse import is_blank
 from geolake.operators import curation, incremental, integrity
 from geolake.session import fresh_location, join_path
@@ -30,9 +33,9 @@ CURATED_MEMBER_COLUMNS = ["bucket", "key", "member_name", "line_no", "ping_id",
 
 @dataclass(frozen=True)
 class Locations:
-    """Where ingestion writes; each is a table location. Quarantined copies, staged
-    members and curated pings go under ``root`` unless they are given places of
-    their own."""
+    """Where ingestion writes. Quarantined copies and staged members are files, the
+    rest are tables. Quarantine, staging and curated pings go under ``root`` unless
+    they are given places of their own."""
     root: str
     quarantine_root: str | None = None
     staging_root: str | None = None
@@ -58,6 +61,10 @@ class Locations:
     def staging(self):
         return self.staging_root or join_path(self.root, "staging")
 
+    @property
+    def lines(self):
+        return join_path(self.root, "member_lines")
+
     @property
     def bad_lines(self):
         return join_path(self.root, "quarantined_lines")
@@ -76,21 +83,22 @@ def _tables(spark: SparkSession, root: str):
             read_table(spark, root, "manifests"))
 
 
-def batch_of(arrivals: DataFrame) -> str:
-    """A name for the announced set: the same notifications are the same batch,
-    others are another one."""
-    n, mark = arrivals.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("arrival_id", "bucket", "key"))).first()
+def batch_of(rows: DataFrame, *columns: str) -> str:
+    """A name for a set of rows: the same rows are the same batch, others are
+    another one. By default the rows are notifications."""
+    n, mark = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns or ("arrival_id", "bucket", "key")))).first()
     return f"set-{n}-{(mark or 0) & (1 << 64) - 1:016x}"
 
 
-def validated(arrivals: DataFrame, archives: DataFrame, manifests: DataFrame) -> DataFrame:
+def validated(arrivals: DataFrame, archives: DataFrame, manifests: DataFrame, in_time: bool = False) -> DataFrame:
     checked = integrity.check_manifests(landing.scan_manifests(manifests))
-    return integrity.validate_archives(arrivals, archives, checked)
+    return integrity.validate_archives(arrivals, archives, checked, in_time)
 
 
-def members_of(validated_df: DataFrame, archives: DataFrame) -> DataFrame:
+def members_of(validated_df: DataFrame, archives: DataFrame, files: str | None = None, run: str | None = None) -> DataFrame:
     """Extraction rows (archive status, member summaries and member lines,
-    see ``unzip_archives``) of archives with a true verdict.
+    see ``unzip_archives``) of archives with a true verdict. Members are also
+    written below ``files``, if given.
 
     Archives are spread over the shuffle partitions by key before unzipping:
     a landing table is often a few large files, and without the spread one
@@ -101,7 +109,7 @@ def members_of(validated_df: DataFrame, archives: DataFrame) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     to_unzip = archives.join(valid, ["bucket", "key"], "left_semi") \
         .repartition(tasks, "bucket", "key")
-    return unzip_archives(to_unzip)
+    return unzip_archives(to_unzip.withColumn("prefix", integrity.extraction_prefix("key")), files, run)
 
 
 def extraction_status(members: DataFrame) -> DataFrame:
@@ -109,15 +117,20 @@ def extraction_status(members: DataFrame) -> DataFrame:
     return archive_status(members)
 
 
-def stage_members(validated_df: DataFrame, archives: DataFrame, location: str, batch: str) -> DataFrame:
-    """Unzip the valid archives once, into a staging table, and return the table's
-    rows of this batch (see ``members_of``) with each member's staged ``path``.
+def stage_members(validated_df: DataFrame, archives: DataFrame, files: str, location: str, batch: str) -> DataFrame:
+    """Unzip the valid archives once: every member becomes a file below ``files``, at
+    ``<bucket>/`` and its staged path, and its lines go to the table at ``location``.
+    Returns the table's rows of this batch (see ``members_of``) with each member's
+    staged ``path``.
 
-    Blank lines say nothing and are left out; the others keep their numbers. An
-    archive can fail halfway, so read its lines through ``member_lines``."""
-    rows = members_of(validated_df, archives).where((F.col("status") != "line") | ~is_blank("line")) \
+    Blank lines say nothing and are left out of the table; the others keep their
+    numbers. An archive can fail halfway, so read its lines through
+    ``member_lines``; it leaves no files."""
+    run = uuid.uuid4().hex
+    rows = members_of(validated_df, archives, files, run).where((F.col("status") != "line") | ~is_blank("line")) \
         .withColumn("path", F.concat(integrity.extraction_prefix("key"), F.col("member_name")))
     sinks.append_records(rows, location, batch)
+    objects.clean_up(files, run)
     return sinks.read_batch(archives.sparkSession, location, rows.schema, batch).drop("batch_id")
 
 
@@ -150,56 +163,55 @@ def parse_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(F.col("line_kind") == "good"), bad
 
 
-def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manifests: DataFrame,
-           out: str | Locations, precision: int = 3, pipeline: str = integrity.DEFAULT_PIPELINE,
-           batch_id: str | None = None) -> DataFrame:
-    """Run one ingestion batch; return the outcomes of the announced archives.
+def quarantine(validated_df: DataFrame, archives: DataFrame, loc: Locations, batch: str,
+               pipeline: str = integrity.DEFAULT_PIPELINE) -> DataFrame:
+    """Copy the bodies of rejected archives to quarantine under the same key, read the
+    copies back to verify them, and record them in the ledger; then append one
+    warning per archive whose copy is verified, or that has no body to copy, to the
+    alert table. Returns the batch's ledger rows. A batch with a ledger is not
+    copied again, since its originals may be gone."""
+    spark = archives.sparkSession
+    rejected = validated_df.where(F.col("checksum_valid").eqNullSafe(False))
+    if sinks.read_batch(spark, loc.ledger, schemas.LEDGER, batch).isEmpty():
+        originals = objects.store_objects(archives.join(rejected.select("bucket", "key"), ["bucket", "key"], "left_semi"), loc.quarantine)
+        copies = objects.digest_stored(originals, loc.quarantine)
+        sinks.append_records(integrity.quarantine_ledger(
+            validated_df, integrity.verify_copies(rejected, originals, copies), pipeline), loc.ledger, batch)
+    ledger = sinks.read_batch(spark, loc.ledger, schemas.LEDGER, batch)
+    moved = ledger.where(~F.col("copied") | F.col("copy_verified")).select("bucket", "key")
+    append_alerts(integrity.quarantine_alerts(validated_df.join(moved, ["bucket", "key"], "left_semi"), pipeline), loc, batch)
+    return ledger
 
-    ``out`` is a root for every output, or the locations one by one. The heatmap
-    adds up over the batches of a location, so they share one ``precision``.
 
-    Archives that already have an outcome from an earlier batch are skipped, so
-    a location takes one batch after another. Outcomes are written last: a batch
-    that has them is finished and running it again changes nothing, even when
-    the originals are gone. One that was interrupted keeps its stored verdicts
-    and quarantine ledger.
-    """
-    loc = out if isinstance(out, Locations) else Locations(out)
-    batch = batch_of(arrivals) if batch_id is None else str(batch_id)
-    announced = arrivals.select("bucket", "key").distinct()
-    done = sinks.read_if_written(spark, loc.outcomes)
-    if done is not None:
-        if not done.where(F.col("batch_id") == batch).isEmpty():
-            return done.drop("batch_id").join(announced, ["bucket", "key"], "left_semi")
-        arrivals = arrivals.join(done.select("bucket", "key"), ["bucket", "key"], "left_anti")
+def append_alerts(alerts: DataFrame, loc: Locations, batch: str) -> None:
+    """Append a batch's alerts of one kind to the alert table."""
+    (alerts.withColumn("batch_id", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "failure_mode")
+     .parquet(loc.alerts))
+
+
+def current_outcomes(spark: SparkSession, loc: Locations) -> DataFrame:
+    """The last outcome of every archive ever ingested at a location."""
+    table = spark.read.parquet(loc.outcomes).drop("batch_id")
+    last = table.groupBy("bucket", "key").agg(F.max_by(F.struct(*table.columns), "attempt").alias("last"))
+    return last.select("last.*")
+
 
+def _run_batch(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manifests: DataFrame, loc: Locations, batch: str,
+               attempt: int, precision: int, pipeline: str, in_time: bool) -> None:
+    """All steps of one batch; each can be repeated. Outcomes are written last."""
     # 1. Verdicts are stored before anything is copied.
-    v = validated(arrivals, archives, manifests)
+    v = validated(arrivals, archives, manifests, in_time)
     schema = v.schema
     if sinks.read_batch(spark, loc.verdicts, schema, batch).isEmpty():
         sinks.append_records(v, loc.verdicts, batch)
     v = sinks.read_batch(spark, loc.verdicts, schema, batch).drop("batch_id")
 
-    # 2. Quarantine: copy, verify the copy, then ledger and alerts.
-    ledger = integrity.quarantine_ledger(v, archives, pipeline)
-    schema = ledger.withColumn("copy_verified", F.lit(False)).schema
-    recorded = not sinks.read_batch(spark, loc.ledger, schema, batch).isEmpty()
-    bodies = integrity.quarantine_objects(ledger, archives)
-    if not recorded:
-        sinks.append_records(bodies, loc.quarantine, batch)
-    stored = sinks.read_batch(spark, loc.quarantine, bodies.schema, batch)
-    verified = stored.where(F.md5("body") == F.col("body_md5")).select(
-        "bucket", "key", F.lit(True).alias("copy_verified"))
-    ledger = ledger.join(verified, ["bucket", "key"], "left").withColumn(
-        "copy_verified", F.coalesce("copy_verified", F.lit(False)))
-    if not recorded:
-        sinks.append_records(ledger, loc.ledger, batch)
-    ledger = sinks.read_batch(spark, loc.ledger, schema, batch)
-    moved = ledger.where(~F.col("copied") | F.col("copy_verified")).select("bucket", "key")
-    q_alerts = integrity.quarantine_alerts(v.join(moved, ["bucket", "key"], "left_semi"), pipeline)
+    # 2. Quarantine: copy, verify the copy, then ledger and warnings.
+    quarantine(v, archives, loc, batch, pipeline)
 
-    # 3. Extraction into a staging table.
-    members = stage_members(v, archives, loc.staging, batch)
+    # 3. Extraction into staged files and a table of lines.
+    members = stage_members(v, archives, loc.staging, loc.lines, batch)
 
     # 4. Curation of the staged lines; the heatmap adds this batch's sums.
     good, bad = parse_members(members)
@@ -213,16 +225,65 @@ def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manife
     sinks.write_heatmap(heat.select(*schemas.HEATMAP.fieldNames()), loc.curated)
     counts = written.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("ping_count"))
 
-    # 5. Outcomes and failure alerts.
-    outcomes = integrity.outcome_for(v, extraction_status(members), counts).checkpoint(eager=True)
-    alerts = q_alerts.unionByName(
-        integrity.failure_alerts(outcomes, pipeline).drop("location"))
-    (alerts.withColumn("batch_id", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "failure_mode")
-     .parquet(loc.alerts))
+    # 5. Outcomes, the ledger's view of them after a release, and failure alerts.
+    outcomes = integrity.outcome_for(v, extraction_status(members), counts).withColumn("attempt", F.lit(attempt)) \
+        .join(v.select("bucket", "key", "manifest_landed_at"), ["bucket", "key"]).checkpoint(eager=True)
+    if attempt:
+        sinks.append_records(integrity.released(outcomes, pipeline), loc.ledger, f"{batch}-released")
+    append_alerts(integrity.failure_alerts(outcomes, pipeline).drop("location"), loc, batch)
     sinks.append_records(outcomes, loc.outcomes, batch)
-    return (spark.read.schema(outcomes.schema).parquet(loc.outcomes)
-            .join(announced, ["bucket", "key"], "left_semi"))
+
+
+def ingest(spark: SparkSession, arrivals: DataFrame, archives: DataFrame, manifests: DataFrame,
+           out: str | Locations, precision: int = 3, pipeline: str = integrity.DEFAULT_PIPELINE,
+           batch_id: str | None = None, in_time: bool = False) -> DataFrame:
+    """Run one ingestion batch; return the outcomes of the announced archives.
+
+    ``out`` is a root for every output, or the locations one by one. The heatmap
+    adds up over the batches of a location, so they share one ``precision``. With
+    ``in_time``, a manifest that landed after an archive's first notification is
+    not seen, as when each archive is ingested the moment it is announced.
+
+    Archives that already have an outcome from an earlier batch are skipped, so
+    a location takes one batch after another. Outcomes are written last: a batch
+    that has them is finished and running it again changes nothing, even when
+    the originals are gone. One that was interrupted keeps its stored verdicts
+    and quarantine ledger.
+    """
+    loc = out if isinstance(out, Locations) else Locations(out)
+    batch = batch_of(arrivals) if batch_id is None else str(batch_id)
+    announced = arrivals.select("bucket", "key").distinct()
+    done = sinks.read_if_written(spark, loc.outcomes)
+    if done is None or done.where(F.col("batch_id") == batch).isEmpty():
+        if done is not None:
+            arrivals = arrivals.join(done.select("bucket", "key"), ["bucket", "key"], "left_anti")
+        _run_batch(spark, arrivals, archives, manifests, loc, batch, 0, precision, pipeline, in_time)
+    return current_outcomes(spark, loc).join(announced, ["bucket", "key"], "left_semi").drop("attempt", "manifest_landed_at")
+
+
+def release(spark: SparkSession, arrivals: DataFrame, manifests: DataFrame, out: str | Locations, precision: int = 3,
+            pipeline: str = integrity.DEFAULT_PIPELINE) -> DataFrame:
+    """Try archives again that were quarantined for want of a usable manifest, if one
+    has landed since; return the last outcome of every archive at the location.
+
+    Their bodies come from quarantine, so the originals may be gone. Those that are
+    valid now are extracted, curated and added to the heatmap, and the ledger
+    records their release; the others stay, with their new reason. Each archive is
+    tried once for every manifest that lands. A release that was interrupted goes on
+    when this is called again, and a finished one adds nothing.
+    """
+    loc = out if isinstance(out, Locations) else Locations(out)
+    now = current_outcomes(spark, loc)
+    landed = manifests.select("bucket", "manifest_key", F.col("last_modified").alias("landed_at"))
+    waiting = now.where("state = 'ChecksumFailed' and failure_reason = 'manifest_read_error'").join(
+        integrity.resolve_arrivals(arrivals), ["bucket", "key"]).join(landed, ["bucket", "manifest_key"])
+    waiting = waiting.where(F.col("landed_at") > F.coalesce("manifest_landed_at", "first_arrived_at")).select(
+        "bucket", "key", "landed_at").checkpoint(eager=True)
+    if not waiting.isEmpty():
+        attempt = now.agg(F.max("attempt")).first()[0] + 1
+        _run_batch(spark, arrivals.join(waiting, ["bucket", "key"], "left_semi"), objects.read_stored(waiting, loc.quarantine), manifests,
+                   loc, f"release-{batch_of(waiting, 'bucket', 'key', 'landed_at')}", attempt, precision, pipeline, False)
+    return current_outcomes(spark, loc)
 
 
 # ------------------------------------------------------------------ queries
@@ -233,7 +294,7 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_manifests(spark: SparkSession, root: str) -> DataFrame:
-    return landing.scan_manifests(read_table(spark, root, "manifests")).drop("detail")
+    return landing.scan_manifests(read_table(spark, root, "manifests")).drop("detail", "last_modified")
 
 
 def check_manifests(spark: SparkSession, root: str) -> DataFrame:
@@ -264,23 +325,49 @@ def digest_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_archives(spark: SparkSession, root: str) -> DataFrame:
-    return validated(*_tables(spark, root)).drop("failure_detail")
+    return validated(*_tables(spark, root)).drop("failure_detail", "manifest_landed_at")
 
 
 def route_archives(spark: SparkSession, root: str) -> DataFrame:
     return integrity.route_archives(validated(*_tables(spark, root)))
 
 
-def quarantine_alerts(spark: SparkSession, root: str,
-                      pipeline: str = integrity.DEFAULT_PIPELINE) -> DataFrame:
-    return integrity.quarantine_alerts(validated(*_tables(spark, root)), pipeline)
+def _quarantined(spark: SparkSession, root: str, out_root: str | None, pipeline: str) -> tuple[DataFrame, Locations]:
+    """Validate the announced archives and quarantine the rejected ones."""
+    arrivals, archives, manifests = _tables(spark, root)
+    loc = Locations(out_root or fresh_location(spark, "quarantine"))
+    verdicts = validated(arrivals, archives, manifests).checkpoint(eager=True)
+    return quarantine(verdicts, archives, loc, batch_of(arrivals), pipeline), loc
+
+
+def quarantine_alerts(spark: SparkSession, root: str, pipeline_name: str = integrity.DEFAULT_PIPELINE,
+                      out_root: str | None = None) -> DataFrame:
+    """Quarantine the rejected archives and return the warnings from the alert table."""
+    _, loc = _quarantined(spark, root, out_root, pipeline_name)
+    return spark.read.schema(schemas.ALERT).parquet(loc.alerts).where("failure_mode = 'quarantine'").select(*schemas.ALERT.fieldNames())
+
+
+def quarantine_archives(spark: SparkSession, root: str, out_root: str | None = None,
+                        pipeline_name: str = integrity.DEFAULT_PIPELINE) -> DataFrame:
+    """Quarantine the rejected archives and return the ledger."""
+    ledger, _ = _quarantined(spark, root, out_root, pipeline_name)
+    return ledger.select("bucket", "key", "quarantine_key", "reason", "expected_md5",
+                         "computed_md5", "status", "pipeline", "copied")
+
+
+def quarantine_verification(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Compare the copy of every quarantined archive, as it lies there now, with the
+    original body. Archives not quarantined at ``out_root`` yet are, first."""
+    ledger, loc = _quarantined(spark, root, out_root, integrity.DEFAULT_PIPELINE)
+    originals = landing.digest_objects(read_table(spark, root, "archives").join(ledger, ["bucket", "key"], "left_semi"))
+    return integrity.verify_copies(ledger, originals, objects.digest_stored(ledger, loc.quarantine))
 
 
 def staged_members(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
     """Validate the announced archives and stage the members of the valid ones."""
     arrivals, archives, manifests = _tables(spark, root)
-    return stage_members(validated(arrivals, archives, manifests), archives,
-                         staging or fresh_location(spark, "staging"), batch_of(arrivals))
+    return stage_members(validated(arrivals, archives, manifests), archives, staging or fresh_location(spark, "staging"),
+                         fresh_location(spark, "member-lines"), batch_of(arrivals))
 
 
 def extract_archives(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
@@ -327,19 +414,26 @@ def ingest_archives(spark: SparkSession, root: str, out_root: str | None = None,
     return ingest(spark, *_tables(spark, root), out, precision)
 
 
-def quarantine_archives(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Run the ingestion and return its quarantine ledger."""
-    out_root = out_root or fresh_location(spark, "ingest")
-    ingest(spark, *_tables(spark, root), out_root)
-    ledger = spark.read.parquet(Locations(out_root).ledger)
-    return ledger.select("bucket", "key", "quarantine_key", "reason", "expected_md5",
-                         "computed_md5", "status", "pipeline", "copied")
+def failure_alerts(spark: SparkSession, root: str, out_root: str | None = None,
+                   pipeline_name: str = integrity.DEFAULT_PIPELINE) -> DataFrame:
+    """Run the ingestion and return its fatal-failure alerts."""
+    outcomes = ingest(spark, *_tables(spark, root), out_root or fresh_location(spark, "ingest"), pipeline=pipeline_name)
+    return integrity.failure_alerts(outcomes, pipeline_name)
 
 
-def failure_alerts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Run the ingestion and return its fatal-failure alerts."""
-    outcomes = ingest_archives(spark, root, out_root)
-    return integrity.failure_alerts(outcomes)
+def release_quarantined_archives(spark: SparkSession, root: str, out_root: str | None = None, precision: int = 3) -> DataFrame:
+    """Ingest the archives as they were announced, without waiting for manifests, then
+    release those whose manifest landed later; return how each of these fared."""
+    arrivals, archives, manifests = _tables(spark, root)
+    out_root = out_root or fresh_location(spark, "ingest")
+    ingest(spark, arrivals, archives, manifests, out_root, precision, in_time=True)
+    outcomes = release(spark, arrivals, manifests, out_root, precision).drop("manifest_landed_at")
+    landed = manifests.select("bucket", "manifest_key", F.col("last_modified").alias("manifest_landed_at"))
+    late = integrity.resolve_arrivals(arrivals).join(landed, ["bucket", "manifest_key"]).where("manifest_landed_at > first_arrived_at")
+    waited = F.floor((F.unix_micros("manifest_landed_at") - F.unix_micros("first_arrived_at")) / 1_000_000)
+    return late.join(outcomes, ["bucket", "key"]).select(
+        "bucket", "key", "first_arrived_at", "manifest_landed_at", waited.alias("waited_s"), "state", "failure_reason",
+        "file_count", "ping_count", (F.col("state") == "IngestionSucceeded").alias("released"))
 
 
 def agency_outcome_report(spark: SparkSession, root: str) -> DataFrame:

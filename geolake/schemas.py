@@ -59,3 +59,8 @@ RULE = T.StructType([
 
 ALERT = struct(("bucket", S), ("key", S), ("subject", S), ("message", S), ("severity", S),
                ("pipeline", S), ("failure_mode", S))
+
+# One row for each step that a quarantined archive went through.
+LEDGER = struct(("bucket", S), ("key", S), ("quarantine_key", S), ("reason", S), ("expected_md5", S), ("computed_md5", S),
+                ("status", S), ("pipeline", S), ("copied", B), ("metadata", T.MapType(S, S)), ("tags", T.MapType(S, S)),
+                ("copy_verified", B))

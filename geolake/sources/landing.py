@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-import sys
-
-import pandas as pd
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geolake.functions.jsondoc import decode_manifest_col
 
 # Manifests larger than this are a read error; exactly this size passes.
 MANIFEST_MAX_BYTES = 1 << 20
-# Chunk size for hashing objects read from storage by path.
-HASH_CHUNK_BYTES = 8 << 20
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def scan_landing(arrivals: DataFrame, archives: DataFrame) -> DataFrame:
@@ -45,7 +34,7 @@ def scan_manifests(manifests: DataFrame, max_bytes: int = MANIFEST_MAX_BYTES) ->
     """
     size = F.octet_length("body").cast("bigint")
     readable = F.when(size <= max_bytes, F.col("body"))
-    out = manifests.select("bucket", "manifest_key", size.alias("size_bytes"),
+    out = manifests.select("bucket", "manifest_key", "last_modified", size.alias("size_bytes"),
                            decode_manifest_col(readable).alias("__m"))
     too_large = F.col("size_bytes") > max_bytes
     return out.select(
@@ -56,45 +45,11 @@ def scan_manifests(manifests: DataFrame, max_bytes: int = MANIFEST_MAX_BYTES) ->
         F.col("__m.record_count").alias("record_count"),
         F.when(too_large, F.format_string("manifest is %d bytes, over the %d byte cap",
                                           F.col("size_bytes"), F.lit(max_bytes)))
-        .otherwise(F.col("__m.detail")).alias("detail"))
+        .otherwise(F.col("__m.detail")).alias("detail"), "last_modified")
 
 
 def digest_objects(objects: DataFrame, body: str = "body") -> DataFrame:
-    """Lowercase hex MD5 and byte count of each object body, in the JVM."""
+    """Lowercase hex MD5 and byte count of each object body, in the JVM. Objects
+    that no column can hold are hashed in storage, by ``objects.digest_stored``."""
     return objects.withColumns({"md5": F.md5(F.col(body)),
                                 "size_bytes": F.octet_length(F.col(body)).cast("bigint")})
-
-
-DIGEST_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
-                              T.StructField("md5", T.StringType()),
-                              T.StructField("size_bytes", T.LongType()),
-                              T.StructField("error", T.StringType())])
-
-
-def _digest_file(path: str):
-    h = hashlib.md5()
-    size = 0
-    try:
-        storage, name = fs.FileSystem.from_uri(path)
-        with storage.open_input_stream(name) as stream:
-            while chunk := stream.read(HASH_CHUNK_BYTES):
-                h.update(chunk)
-                size += len(chunk)
-    except (OSError, ValueError) as exc:
-        return (path, None, None, f"{type(exc).__name__}: {exc}")
-    return (path, h.hexdigest(), size, None)
-
-
-def _digest_batches(batches):
-    for pdf in batches:
-        yield pd.DataFrame.from_records([_digest_file(p) for p in pdf["path"]],
-                                        columns=DIGEST_SCHEMA.fieldNames())
-
-
-def digest_paths(paths: DataFrame) -> DataFrame:
-    """MD5 and size of files named in a ``path`` column (local paths or URIs of
-    any storage that pyarrow opens), hashed on the
-    executors in 8 MiB chunks, so objects of any size (including those over
-    the 2 GiB a binary column can hold) use bounded memory. Read errors
-    become an ``error`` value instead of failing the job."""
-    return paths.select("path").mapInPandas(_digest_batches, DIGEST_SCHEMA)

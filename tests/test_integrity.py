@@ -3,12 +3,14 @@
 import hashlib
 import io
 import zipfile
+from contextlib import suppress
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from geolake import schemas
+from geolake import schemas, sinks
 from geolake.operators import integrity
 from geolake.plans import ingest as ingest_plan
 from geolake.sources import landing
@@ -152,7 +154,7 @@ def test_ingestion_outcomes_and_replay(spark, landing_tables, scratch):
 
     def sizes():
         return {name: spark.read.parquet(getattr(loc, name)).count()
-                for name in ("verdicts", "quarantine", "ledger", "alerts", "staging", "curated", "outcomes")}
+                for name in ("verdicts", "ledger", "alerts", "lines", "curated", "outcomes")}
 
     before = sizes()
     ledger = spark.read.parquet(loc.ledger)
@@ -170,6 +172,88 @@ def test_ingestion_outcomes_and_replay(spark, landing_tables, scratch):
     assert sizes() == before
 
 
+def test_copies_are_verified_where_they_lie(spark, landing_tables, scratch):
+    tables = dict(zip(("arrivals", "archives", "manifests"), landing_tables, strict=True))
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    out = f"{scratch}/out"
+    rejected = {k: b for k, (b, _, reason, _) in CASES.items() if reason}
+    first = {r["key"]: r for r in ingest_plan.quarantine_verification(spark, scratch, out).collect()}
+    assert first.keys() == rejected.keys()
+    for key, body in rejected.items():
+        assert (first[key]["original_md5"], first[key]["copy_md5"], first[key]["size_bytes"], first[key]["copy_verified"]) == (
+            (md5(body), md5(body), len(body), True) if body is not None else (None, None, None, False))
+    lost, cut, changed = [k for k in rejected if rejected[k]][:3]
+    folder = Path(out) / "quarantine" / "landing"
+    (folder / lost).rename(folder / "moved away")
+    (folder / cut).write_bytes(rejected[cut][:-1])
+    (folder / changed).write_bytes(b"?" + rejected[changed][1:])
+    again = {r["key"]: r for r in ingest_plan.quarantine_verification(spark, scratch, out).collect()}
+    assert {k for k in again if first[k]["copy_verified"] and not again[k]["copy_verified"]} == {lost, cut, changed}
+    assert again[lost]["copy_md5"] is None and again[cut]["copy_md5"] == md5(rejected[cut][:-1])
+    ledger = ingest_plan.quarantine_archives(spark, scratch, f"{scratch}/other", pipeline_name="night")
+    assert {r["pipeline"] for r in ledger.collect()} == {"night"}
+    warnings = ingest_plan.quarantine_alerts(spark, scratch, "night", f"{scratch}/other").collect()
+    assert sorted(r["key"] for r in warnings) == sorted(rejected) and {r["pipeline"] for r in warnings} == {"night"}
+
+
+def test_members_are_staged_as_files(spark, landing_tables, scratch):
+    arrivals, archives, manifests = landing_tables
+    ingest_plan.ingest(spark, arrivals, archives, manifests, scratch)
+    files = {str(f.relative_to(scratch)): f.read_bytes() for f in Path(scratch, "staging").rglob("*") if f.is_file()}
+    with zipfile.ZipFile(io.BytesIO(GOOD_ZIP)) as z:
+        assert files == {f"staging/landing/staging/z/good/{name}": z.read(name) for name in z.namelist() if not name.endswith("/")}
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_late_manifests_release_archives_even_if_stopped(spark, scratch, monkeypatch):
+    """The release is stopped once before every table it writes."""
+    line = '{"ping_id": %d, "intersection_id": "X", "lat": 1.0, "lon": 2.0}'
+    made = [_archive(f"d/{name}.zip", line % i, digest) for i, (name, digest) in enumerate(
+        [("on time", None), ("late", None), ("late and wrong", "0" * 32), ("never", None)])]
+    arrivals = spark.createDataFrame([m[0] for m in made], schemas.ARRIVALS)
+    archives = spark.createDataFrame([m[1] for m in made], schemas.ARCHIVES)
+    late = datetime(2026, 3, 1, 9, 0)
+    manifests = spark.createDataFrame([(*made[0][2][:3], T0), (*made[1][2][:3], late), (*made[2][2][:3], late)], schemas.MANIFESTS)
+    live = {r["key"]: r["state"] for r in ingest_plan.ingest(spark, arrivals, archives, manifests, scratch, in_time=True).collect()}
+    assert live == {"d/on time.zip": "IngestionSucceeded"} | dict.fromkeys(("d/late.zip", "d/late and wrong.zip", "d/never.zip"), "ChecksumFailed")
+
+    append, stops = sinks.append_records, set()
+
+    def stop_once(rows, path, batch):
+        if (path, batch) not in stops:
+            stops.add((path, batch))
+            raise Stopped
+        append(rows, path, batch)
+
+    monkeypatch.setattr(sinks, "append_records", stop_once)
+    outcomes = None
+    while outcomes is None:
+        with suppress(Stopped):
+            outcomes = {r["key"]: r for r in ingest_plan.release(spark, arrivals, manifests, scratch).collect()}
+    assert len(stops) == 6
+    monkeypatch.setattr(sinks, "append_records", append)
+    assert outcomes["d/late.zip"]["state"] == "IngestionSucceeded" and outcomes["d/late.zip"]["ping_count"] == 1
+    assert outcomes["d/late and wrong.zip"]["failure_reason"] == "checksum_mismatch"
+    assert outcomes["d/never.zip"]["failure_reason"] == "manifest_read_error"
+    loc = ingest_plan.Locations(scratch)
+
+    def written():
+        heat = spark.read.parquet(loc.curated + "_heatmap").collect()
+        return sorted(r["ping_id"] for r in spark.read.parquet(loc.curated).collect()), [tuple(r) for r in heat], sorted(
+            (r["key"], r["status"], r["reason"]) for r in spark.read.schema(schemas.LEDGER).parquet(loc.ledger).collect())
+
+    pings, heat, ledger = written()
+    assert pings == [0, 1] and heat == [("X", 2, 1.0, 2.0)]
+    assert ledger == sorted([(f"d/{name}.zip", "quarantined", "manifest_read_error") for name in ("late", "late and wrong", "never")]
+                            + [("d/late.zip", "released", ""), ("d/late and wrong.zip", "quarantined", "checksum_mismatch")])
+    ingest_plan.release(spark, arrivals, manifests, scratch)
+    assert written() == (pings, heat, ledger)
+
+
 def _archive(key: str, line: str, digest: str | None = None):
     """A made-up arrival, archive of one line and manifest."""
     import io
