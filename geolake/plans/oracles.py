@@ -404,3 +404,42 @@ SELECT r.bucket, r.key, r.manifest_key,
        r.notifications
 FROM r
 """
+
+# Every ping with the nearest surveyed intersection within 150 m, found by comparing it with all of them.
+NEAREST_INTERSECTIONS_SQL = """
+WITH spots AS (SELECT DISTINCT lat, lon FROM pings WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+     pairs AS (SELECT s.lat, s.lon, i.intersection_id,
+                 2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(i.lat - s.lat) / 2), 2)
+                   + cos(radians(s.lat)) * cos(radians(i.lat)) * pow(sin(radians(i.lon - s.lon) / 2), 2)))) AS m
+               FROM spots s, intersections i WHERE i.lat BETWEEN -90 AND 90 AND i.lon BETWEEN -180 AND 180),
+     nearest AS (SELECT lat, lon, arg_min(intersection_id, (m, intersection_id)) AS nearest_id FROM pairs WHERE m <= 150 GROUP BY ALL)
+SELECT p.ping_id, p.received_at, p.intersection_id, n.nearest_id, coalesce(i.intersection_id, n.nearest_id) AS resolved_id
+FROM pings p LEFT JOIN nearest n ON n.lat = p.lat AND n.lon = p.lon LEFT JOIN intersections i ON i.intersection_id = p.intersection_id
+"""
+
+# Moves of devices between intersections within half an hour, each ping once.
+INTERSECTION_FLOWS_SQL = """
+WITH kept AS (SELECT DISTINCT ON (ping_id) * FROM pings ORDER BY ping_id, received_at, device_id NULLS FIRST,
+                intersection_id NULLS FIRST, region NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST, event_ts NULLS FIRST),
+     timed AS (SELECT ping_id, device_id, intersection_id, TRY_CAST(CASE WHEN regexp_full_match(event_ts,
+                 '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?') THEN event_ts END AS TIMESTAMPTZ) AS t FROM kept),
+     pairs AS (SELECT device_id, intersection_id AS from_id, lead(intersection_id) OVER w AS to_id, epoch_us(lead(t) OVER w) - epoch_us(t) AS took
+               FROM timed WHERE intersection_id IS NOT NULL AND t IS NOT NULL WINDOW w AS (PARTITION BY device_id ORDER BY t, ping_id))
+SELECT from_id, to_id, count(*) AS moves, count(DISTINCT device_id) AS devices, median(took) / 1000000 AS median_s
+FROM pairs WHERE from_id <> to_id AND took <= 1800000000 GROUP BY ALL
+"""
+
+
+def _coarser_cells(decimals: int) -> str:
+    """The cells at so many decimals, made from the rows that finer cells left over."""
+    rows = f"SELECT lat, lon, device_id FROM cell{decimals + 1} WHERE devices < 5" if decimals < 3 else \
+        "SELECT CAST(lat AS DECIMAL(18,7)) AS lat, CAST(lon AS DECIMAL(18,7)) AS lon, device_id FROM pings WHERE isfinite(lat) AND isfinite(lon)"
+    return f"""row{decimals} AS (SELECT round(lat, {decimals}) AS lat, round(lon, {decimals}) AS lon, device_id FROM ({rows})),
+     cell{decimals} AS (SELECT r.*, n.devices, n.ping_count FROM row{decimals} r JOIN (SELECT lat, lon, count(DISTINCT device_id) AS devices,
+                   count(*) AS ping_count FROM row{decimals} GROUP BY ALL) n USING (lat, lon))"""
+
+
+# Ping counts per cell with five devices or more, sparse cells merged into coarser ones.
+PUBLISHED_CELLS_SQL = "WITH " + ",\n     ".join(_coarser_cells(d) for d in (3, 2, 1, 0)) + "\n" + " UNION ALL\n".join(
+    f"SELECT DISTINCT CAST({d} AS INTEGER) AS decimals, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon, ping_count, devices FROM cell{d} WHERE devices >= 5"
+    for d in (3, 2, 1, 0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.functions.timeparse import utc_date
-from geolake.operators import incremental, reports
+from geolake.operators import incremental, places, reports
 from geolake.session import fresh_location
 from geolake.sources.tables import read_table
 
@@ -71,6 +71,20 @@ def enrich_pings_with_intersections(spark: SparkSession, root: str) -> DataFrame
     return reports.enrich_pings_with_intersections(_pings(spark, root), _intersections(spark, root))
 
 
+def assign_intersections(spark: SparkSession, root: str) -> DataFrame:
+    """Every ping with the surveyed intersection it belongs to."""
+    pings = _pings(spark, root).select("ping_id", "received_at", "intersection_id", "lat", "lon")
+    return places.assign_intersections(pings, _intersections(spark, root)).drop("lat", "lon")
+
+
+def intersection_flows(spark: SparkSession, root: str) -> DataFrame:
+    return places.intersection_flows(_pings(spark, root))
+
+
+def publish_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return places.publish_heatmap(_pings(spark, root))
+
+
 def cumulative_heatmap(spark: SparkSession, root: str, store: str | None = None,
                        precision: int = 3) -> DataFrame:
     """Merge each UTC receipt day of pings into a stored cumulative heatmap.

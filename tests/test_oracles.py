@@ -36,6 +36,9 @@ CASES = [
     (audit.emergency_access_activity, oracles.EMERGENCY_DECRYPTS_SQL),
     (ingest.encode_copy_source, oracles.COPY_SOURCES_SQL),
     (ingest.pair_manifests, oracles.PAIRED_MANIFESTS_SQL),
+    (reports.assign_intersections, oracles.NEAREST_INTERSECTIONS_SQL),
+    (reports.intersection_flows, oracles.INTERSECTION_FLOWS_SQL),
+    (reports.publish_heatmap, oracles.PUBLISHED_CELLS_SQL),
 ]
 
 # Jobs that write a partitioned table and read it back; run on the smallest
