@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geolake import schemas, sinks
@@ -36,7 +34,7 @@ def write_clustered(df: DataFrame, path: str, bits: int = 20,
     """Write curated rows Z-ordered within each partition, partition columns
     first in the directory layout, so Parquet min/max statistics on lat and
     lon let bounding-box filters skip files."""
-    (cluster_by_location(df, bits).write.mode("append")
+    (cluster_by_location(sinks.mark_empty_regions(df), bits).write.mode("append")
      .option("maxRecordsPerFile", max_records)
      .partitionBy(*PARTITIONS).parquet(path))
 
@@ -51,35 +49,37 @@ def compact(spark: SparkSession, source: str, target: str | None = None,
     nothing is ever a mix of both. The old files are left for the caller to
     retire once no reader uses them.
 
-    Each row gets a slot in 0..files-1 from its position within its
-    partition, counted without sending a whole partition to one task: rows
-    are numbered within each (partition, input split) group, whose size is
-    bounded by the split size, and per-group offsets come from a small
-    aggregate. Rows sharing (partition, slot) then go to one writer, which
-    produces one file of at most ``max_records`` rows.
+    A row's slot in 0..files-1 follows from its place in its file and the number of
+    rows in the partition's files before it, which the scan tells; so rows are
+    shuffled once, to the one writer of their (partition, slot), which produces one
+    file of at most ``max_records`` rows.
     """
-    from pyspark.sql import Window
-
     target = target or fresh_location(spark, "compacted")
     df = sinks.read_curated(spark, source)
-    numbered = (df.withColumn("__split", F.spark_partition_id())
-                .withColumn("__pos", F.monotonically_increasing_id()))
-    ranked = numbered.withColumn("__i", F.row_number().over(
-        Window.partitionBy(*PARTITIONS, "__split").orderBy("__pos")) - 1)
-    counts = ranked.groupBy(*PARTITIONS, "__split").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(*PARTITIONS).orderBy("__split").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(*[F.col(c).alias(f"__o_{c}") for c in PARTITIONS],
-                            F.col("__split").alias("__o_split"),
-                            (F.sum("__n").over(running) - F.col("__n")).alias("__offset"))
-    cond = [ranked[c].eqNullSafe(offsets[f"__o_{c}"]) for c in PARTITIONS]
-    cond.append(ranked["__split"] == offsets["__o_split"])
-    joined = ranked.join(offsets, cond, "inner")
-    slot = F.floor((F.col("__offset") + F.col("__i")) / F.lit(max_records)).cast("int")
-    laid_out = joined.select(*[ranked[c] for c in df.columns], slot.alias("__slot"))
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (laid_out.repartition(files, *[F.col(c) for c in PARTITIONS], F.col("__slot"))
+    # Empty and missing regions share a directory.
+    parts = [F.when(F.col("region") != "", F.col("region")).alias("__region"), *map(F.col, PARTITIONS[1:])]
+    file = F.col("_metadata.file_path").alias("__file")
+    files = df.select(*parts, file).groupBy("__region", *PARTITIONS[1:], "__file").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("__region", *PARTITIONS[1:]).orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")).checkpoint(eager=True)
+    placed = df.select("*", file, F.col("_metadata.row_index").alias("__row")).join(offsets, "__file")
+    slot = F.floor((F.col("__offset") + F.col("__row")) / F.lit(max_records)).cast("int")
+    laid_out = sinks.mark_empty_regions(placed.select(*df.columns, slot.alias("__slot")))
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (laid_out.repartition(writers, F.when(F.col("region") != "", F.col("region")), *PARTITIONS[1:], "__slot")
      .drop("__slot").write.mode("overwrite")
      .option("maxRecordsPerFile", max_records)
      .partitionBy(*PARTITIONS).parquet(target))
     return target
+
+
+def file_layout(spark: SparkSession, path: str, max_records: int = sinks.MAX_RECORDS_PER_FILE, small: int = 1000) -> DataFrame:
+    """How the rows of each partition of a curated table lie in its files, counted
+    from the files themselves: number of files and rows, and the most of its rows that
+    one file holds. ``layout_ok`` says that no file is over ``max_records`` rows and
+    that a partition of up to ``small`` rows has a single file. Only the partition
+    values are read, no column of the pings."""
+    held = sinks.read_curated(spark, path).groupBy(*PARTITIONS, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    layout = held.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("file_count"), F.sum("n").alias("row_count"), F.max("n").alias("max_file_rows"))
+    ok = (F.col("max_file_rows") <= max_records) & ((F.col("file_count") == 1) | (F.col("row_count") > small))
+    return layout.withColumn("layout_ok", ok)

@@ -176,3 +176,11 @@ def curated_partition_inventory(spark: SparkSession, root: str,
         F.sum("n").cast("bigint").alias("row_count"),
         F.count("intersection_id").alias("intersections"),
         F.max("n").alias("top_rows"))
+
+
+def curated_file_layout(spark: SparkSession, root: str, curated_path: str | None = None) -> DataFrame:
+    """Files and rows per partition of the curated table; without one, curate first."""
+    if curated_path is None:
+        curated_path = fresh_location(spark, "curated")
+        curate_pings(spark, root, curated_path)
+    return layout.file_layout(spark, curated_path)

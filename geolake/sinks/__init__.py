@@ -39,11 +39,24 @@ def plan_writers(df: DataFrame, partition_cols: Sequence[str], rows_per_writer:
         .repartition(n, *[F.col(c) for c in cols], F.col("__slot")).drop("__slot")
 
 
+def mark_empty_regions(df: DataFrame) -> DataFrame:
+    """Add what a directory name can't tell: whether a region is empty or missing.
+    Every table partitioned by region is written with this."""
+    return df.withColumn("region_empty", F.col("region") == "") if "region" in df.columns else df
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read such a table back with declared types, so region text such as '007' is
+    never re-typed, in the declared column order and with its empty regions."""
+    table = spark.read.schema(StructType([*schema.fields, StructField("region_empty", BooleanType())])).parquet(path)
+    return table.withColumn("region", F.when(F.col("region_empty"), "").otherwise(F.col("region"))).select(*schema.fieldNames())
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       max_records: int = MAX_RECORDS_PER_FILE, mode: str = "append",
                       salt_by: str | Sequence[str] | None = "ping_id") -> None:
     """Partitioned Parquet write with planned writers and a row cap per file."""
-    planned = plan_writers(df, partition_cols, max_records, salt_by)
+    planned = mark_empty_regions(plan_writers(df, partition_cols, max_records, salt_by))
     (planned.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records).partitionBy(*partition_cols).parquet(path))
 
@@ -103,12 +116,10 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
         out = spread_for_write(out, partitions, buckets, partition_cols=cols)
     else:
         out = plan_writers(out, cols, max_records)
-    if "region" in cols:
-        # A directory name can't tell an empty region from a missing one.
-        out = out.withColumn("region_empty", F.col("region") == "")
-    writer = out
+    writer = out = mark_empty_regions(out)
     if batch_id is not None:
-        writer = out.withColumn("batch_id", F.lit(str(batch_id)))
+        # Rows may name parts of the batch themselves.
+        writer = out if "batch_id" in out.columns else out.withColumn("batch_id", F.lit(str(batch_id)))
         cols = cols + ["batch_id"]
         mode = "overwrite" if replace else "append"
     else:
@@ -121,15 +132,8 @@ def write_curated(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_F
 
 
 def read_curated(spark: SparkSession, path: str, batch_layout: bool = False) -> DataFrame:
-    """Read a curated table back with the declared types of its partition
-    columns, so region text such as '007' is never re-typed, and in the
-    declared column order (a scan lists partition columns last). Empty
-    regions, which share a directory with missing ones, are restored."""
-    names = schemas.CURATED.fieldNames() + ["batch_id"] * batch_layout
-    schema = StructType(schemas.CURATED.fields + [StructField("region_empty", BooleanType())]
-                        + [StructField("batch_id", StringType())] * batch_layout)
-    return spark.read.schema(schema).parquet(path).withColumn(
-        "region", F.when(F.col("region_empty"), "").otherwise(F.col("region"))).select(*names)
+    """Read a curated table back as it was written (see ``read_partitioned``)."""
+    return read_partitioned(spark, path, StructType(schemas.CURATED.fields + [StructField("batch_id", StringType())] * batch_layout))
 
 
 def write_heatmap(df: DataFrame, curated_path: str) -> str:

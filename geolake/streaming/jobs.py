@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geolake import schemas, sinks
 from geolake.functions.coords import fixed_point, from_fixed_point, round_coordinate
+from geolake.functions.timeparse import utc_date
 from geolake.operators import access, curation, incremental
 from geolake.plans import ingest as ingest_plan
 from geolake.session import fresh_location, join_path
@@ -111,7 +112,7 @@ def heatmap_stream(spark: SparkSession, root: str, out: str | None = None,
 
 def curate_pings_stream(spark: SparkSession, root: str, target: str | None = None,
                         checkpoint: str | None = None, precision: int = 3,
-                        source: DataFrame | None = None) -> DataFrame:
+                        source: DataFrame | None = None, progress: str | None = None) -> DataFrame:
     """Curate pings as they arrive, keeping the heatmap cumulative.
 
     Each micro-batch is curated and written under its own batch id, once: a
@@ -123,6 +124,10 @@ def curate_pings_stream(spark: SparkSession, root: str, target: str | None = Non
     batch's heatmap partial sums are merged into a stored cumulative
     heatmap whose ledger skips batches already merged, and the heatmap table
     beside the curated table is rewritten from the totals after each batch.
+
+    With ``progress``, a table's location, batches are cut by the UTC date of receipt,
+    and the table gets each one's rows read, written and late (see
+    ``stream_progress_report``).
     """
     target = target or fresh_location(spark, "curated-stream")
     checkpoint = checkpoint or join_path(target.rstrip("/") + "_checkpoint")
@@ -132,9 +137,17 @@ def curate_pings_stream(spark: SparkSession, root: str, target: str | None = Non
 
     def process(batch: DataFrame, batch_id: int) -> None:
         curated = curation.curate(batch, precision).select(*schemas.CURATED.fieldNames())
+        part = F.lit(str(batch_id))
+        if progress:
+            curated = curated.withColumn("batch_id", F.concat(utc_date("received_at").cast("string"), F.lit("."), part))
+            part = F.concat(F.substring_index("batch_id", ".", 1), F.lit("."), part)
         sinks.write_batch_once(curated, target, batch_id, ledger)
-        written = sinks.read_curated(spark, target, batch_layout=True) \
-            .where(F.col("batch_id") == str(batch_id))
+        written = sinks.read_curated(spark, target, batch_layout=True).where(F.col("batch_id") == part)
+        if progress:
+            read = batch.groupBy(utc_date("received_at").alias("batch_date")).agg(F.count(F.lit(1)).alias("rows_read"))
+            added = written.groupBy(F.substring_index("batch_id", ".", 1).cast("date").alias("batch_date")).agg(
+                F.count(F.lit(1)).alias("rows_written"), F.count_if(F.col("event_date") < utc_date("received_at")).alias("late_rows"))
+            sinks.append_records(read.join(added, "batch_date", "left"), progress, batch_id)
         partials = incremental.heatmap_partials(written, "batch_id", precision, rounded=True)
         incremental.merge_batches(spark, store, partials)
         heat = incremental.read_cumulative(spark, store, precision).select(
@@ -147,6 +160,23 @@ def curate_pings_stream(spark: SparkSession, root: str, target: str | None = Non
     return sinks.read_curated(spark, target, batch_layout=True).select(*schemas.CURATED.fieldNames())
 
 
+def stream_progress_report(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
+    """Curate pings as they arrive and report, for each UTC date of receipt, how many
+    were read, how many were written, and how many of these went late into partitions
+    of earlier days.
+
+    A date that arrives in several pieces is added up. Each piece is recorded under the
+    id that it is written under, after its rows are, so one that is repeated after a
+    stop is neither written nor counted twice.
+    """
+    target = target or fresh_location(spark, "curated-stream")
+    progress = target.rstrip("/") + "_progress"
+    curate_pings_stream(spark, root, target, checkpoint, source=source, progress=progress)
+    pieces = spark.read.parquet(progress)
+    return pieces.groupBy("batch_date").agg(*[F.sum(c).alias(c) for c in ("rows_read", "rows_written", "late_rows")])
+
+
 def ingest_archives_stream(spark: SparkSession, root: str, out_root: str | None = None,
                            checkpoint: str | None = None, precision: int = 3,
                            source: DataFrame | None = None) -> DataFrame:
@@ -176,5 +206,4 @@ def ingest_archives_stream(spark: SparkSession, root: str, out_root: str | None
     q = (arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
-    outcomes = spark.read.parquet(ingest_plan.Locations(out_root).outcomes)
-    return outcomes.drop("batch_id")
+    return ingest_plan.current_outcomes(spark, ingest_plan.Locations(out_root)).drop("attempt", "manifest_landed_at")

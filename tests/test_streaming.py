@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from geolake import schemas
@@ -98,3 +99,47 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
     assert streamed == {tuple(r) for r in pings.intersection_heatmap(spark, sf0001).collect()}
     # The same table stored as one file.
     assert {tuple(r) for r in jobs.heatmap_stream(spark, sf0001).collect()} == streamed
+
+
+def test_progress_report_is_the_same_after_a_stop(spark, sf0001, scratch, monkeypatch):
+    from geolake import sinks
+
+    pings = read_table(spark, sf0001, "pings")
+    incoming = os.path.join(scratch, "pings")
+    for i, part in enumerate(pings.randomSplit([0.5, 0.5], seed=5)):
+        _write_part(part, incoming, f"part-{i}")
+    target, ckpt = os.path.join(scratch, "curated"), os.path.join(scratch, "ckpt")
+    append, calls = sinks.append_records, []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped after the rows of the second batch were written")
+        append(*args)
+
+    monkeypatch.setattr(sinks, "append_records", stop_at_second)
+    with pytest.raises(Exception, match="stopped after"):
+        jobs.stream_progress_report(spark, sf0001, target, ckpt, source=_stream(spark, incoming, schemas.PINGS))
+    got = jobs.stream_progress_report(spark, sf0001, target, ckpt, source=_stream(spark, incoming, schemas.PINGS))
+    late = F.count_if(F.col("event_date") < F.to_date("received_at"))
+    want = curation.curate(pings).groupBy(F.to_date("received_at").alias("batch_date")).agg(
+        F.count("*").alias("rows_read"), F.count("*").alias("rows_written"), late.alias("late_rows"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ingestion_stream_restarted_equals_batch(spark, sf0001, scratch):
+    from geolake.plans import ingest
+
+    arrivals = read_table(spark, sf0001, "arrivals").orderBy("arrived_at")
+    incoming = os.path.join(scratch, "arrivals")
+    first = arrivals.limit(arrivals.count() // 2)
+    _write_part(first, incoming, "part-0")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.ingest_archives_stream(spark, sf0001, out, ckpt, source=_stream(spark, incoming, schemas.ARRIVALS))
+    _write_part(arrivals.exceptAll(first), incoming, "part-1")
+    got = jobs.ingest_archives_stream(spark, sf0001, out, ckpt, source=_stream(spark, incoming, schemas.ARRIVALS))
+    want = ingest.ingest_archives(spark, sf0001, f"{scratch}/batch")
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+    for table in ("curated_heatmap", "alerts"):
+        streamed, batch = (spark.read.parquet(f"{scratch}/{o}/{table}").drop("batch_id") for o in ("out", "batch"))
+        assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
