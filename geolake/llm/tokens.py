@@ -86,7 +86,6 @@ def _bpe(path: str, plain: Callable[[str], str | None]) -> tuple[Callable, Calla
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     model = tokenizer.model
     marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",")} | {"": []}
 

@@ -22,12 +22,16 @@ BITS = 18
 STEM = 4
 # The model is fitted on at most this many labelled texts, chosen by a hash.
 SAMPLE = 16_000
-FACTORS = 4
+FACTORS = 8
 EPOCHS = 8
 BATCH = 128
 RATE = 0.3
 # Standard errors by which a term's share of toxic texts must differ from the usual.
 LEAST_Z = 5
+# The same for texts with two terms, against what the terms' own weights make of them.
+LEAST_PAIR_Z = 7
+# Pairs are looked for among this many terms, those most often in toxic texts.
+PAIR_TERMS = 1000
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,20 +62,12 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def train(term: np.ndarray, count: np.ndarray, label: np.ndarray, factors: int = FACTORS, epochs: int = EPOCHS) -> Machine:
-    """Fit by AdaGrad on the logistic loss. Only terms whose texts are toxic
-    clearly more or less often than others get weights; the rest would only
-    memorise labels."""
+def _learn(model: Machine, term: np.ndarray, count: np.ndarray, label: np.ndarray, telling: np.ndarray, epochs: int) -> None:
+    """Improve the model by AdaGrad on the logistic loss, with the ``telling`` terms only."""
     rng = np.random.default_rng(0)
-    size = 1 << BITS
-    rate = float(np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3))
-    row = np.repeat(np.arange(len(count)), count)
-    texts_with = np.bincount(term, minlength=size)
-    surplus = np.bincount(term, label[row], size) - rate * texts_with
-    telling = (surplus ** 2 > LEAST_Z ** 2 * rate * (1 - rate) * texts_with) & (texts_with >= 5)
-    term, count = term[telling[term]], np.bincount(row[telling[term]], minlength=len(count))
-    model = Machine(float(np.log(rate / (1 - rate))), np.zeros(size, np.float32),
-                    (rng.normal(0, 0.01, (size, factors)) * telling[:, None]).astype(np.float32))
+    size, factors = model.factor.shape
+    row = np.repeat(np.arange(len(count)), count)[telling[term]]
+    term, count = term[telling[term]], np.bincount(row, minlength=len(count))
     first = np.append(0, np.cumsum(count))
     past = np.full((size, factors + 1), 1e-2, np.float32)
     for _ in range(epochs):
@@ -92,6 +88,61 @@ def train(term: np.ndarray, count: np.ndarray, label: np.ndarray, factors: int =
             step = RATE * slope / np.sqrt(past[there])
             model.weight[there] -= step[:, 0]
             model.factor[there] -= step[:, 1:] * 0.1
+
+
+def _toxic_pairs(model: Machine, term: np.ndarray, count: np.ndarray, label: np.ndarray, eager: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ``eager`` terms that are toxic together beyond what the model
+    makes of each, and by how much (in log odds) for every two of them."""
+    place = np.full(len(model.weight), -1)
+    place[eager] = np.arange(len(eager))
+    score = model.score(term, count)
+    both, toxic, expected, spread = np.zeros((4, len(eager), len(eager)), np.float32)
+    first = np.append(0, np.cumsum(count))
+    for begin in range(0, len(label), 2000):
+        texts = slice(begin, begin + 2000)
+        held = place[term[first[begin]:first[min(begin + 2000, len(label))]]]
+        row = np.repeat(np.arange(len(count[texts])), count[texts])
+        present = np.zeros((len(count[texts]), len(eager)), np.float32)
+        present[row[held >= 0], held[held >= 0]] = 1
+        for total, each in ((both, None), (toxic, label[texts]), (expected, score[texts]), (spread, score[texts] * (1 - score[texts]))):
+            total += present.T @ (present if each is None else present * each[:, None].astype(np.float32))
+    clear = (toxic - expected > LEAST_PAIR_Z * np.sqrt(spread + 1)) & (toxic >= 10)
+    np.fill_diagonal(clear, False)
+    rate, usual = (toxic + 0.5) / (both + 1), np.clip(expected / np.maximum(both, 1), 1e-3, 1 - 1e-3)
+    gain = np.where(clear, np.log(rate / (1 - rate)) - np.log(usual / (1 - usual)), 0)
+    found = np.flatnonzero(clear.any(axis=1))
+    return eager[found], gain[np.ix_(found, found)]
+
+
+def train(term: np.ndarray, count: np.ndarray, label: np.ndarray, factors: int = FACTORS, epochs: int = EPOCHS) -> Machine:
+    """Fit the machine to texts given by their terms (see ``terms``).
+
+    Terms whose texts are toxic clearly more or less often than others are learned
+    first; the rest would only memorise labels. Then terms join that say little alone
+    but are toxic together with another one. Their vectors start out so that they
+    account for what was missed, and all are learned on together.
+    """
+    rng = np.random.default_rng(0)
+    size = 1 << BITS
+    rate = float(np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3))
+    texts_with = np.bincount(term, minlength=size)
+    surplus = np.bincount(term, np.repeat(label, count), size) - rate * texts_with
+    scale = np.sqrt(rate * (1 - rate) * np.maximum(texts_with, 1))
+    telling = (np.abs(surplus) > LEAST_Z * scale) & (texts_with >= 5)
+    model = Machine(float(np.log(rate / (1 - rate))), np.zeros(size, np.float32),
+                    (rng.normal(0, 0.01, (size, factors)) * telling[:, None]).astype(np.float32))
+    _learn(model, term, count, label, telling, epochs)
+
+    eager = np.argsort(np.where(texts_with >= 10, -surplus / scale, np.inf))[:PAIR_TERMS]
+    paired, gain = _toxic_pairs(model, term, count, label, eager[(surplus > scale)[eager]])
+    if len(paired):
+        # The best vectors whose products are the gains.
+        np.fill_diagonal(gain, gain.sum(axis=1))
+        value, vector = np.linalg.eigh(gain.astype(np.float64))
+        most = np.argsort(-value)[:factors]
+        model.factor[paired, :len(most)] += (vector[:, most] * np.sqrt(np.maximum(value[most], 0) / 2)).astype(np.float32)
+        telling[paired] = True
+        _learn(model, term, count, label, telling, epochs)
     return model
 
 

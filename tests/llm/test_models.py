@@ -85,6 +85,31 @@ def test_toxic_texts_are_learned(spark):
     assert toxicity.fit(docs, labels.where("false")).weight.max() == 0
 
 
+def with_two_terms(seed: int) -> tuple[list[str], np.ndarray]:
+    """Made-up texts, one in sixteen with one odd word, one in four with another; a
+    hundred have both, and only then does a word matter for the label."""
+    rng, texts, toxic = random.Random(seed), [], []
+    for i in range(16_000):
+        one, other = i < 1000, i < 100 or 1000 <= i < 4900
+        texts.append(" ".join([*(f"{rng.randrange(3000)}w" for _ in range(40)), *["grobble"] * one, *["zintari"] * other]))
+        toxic.append(float(one and other or rng.random() < 0.1))
+    return texts, np.array(toxic)
+
+
+def test_words_that_are_toxic_only_together_are_found():
+    def digest(texts):
+        parts = [toxicity.terms(block) for block in blocks(pa.array(texts))]
+        return [np.concatenate(p) for p in zip(*parts, strict=True)]
+
+    texts, toxic = with_two_terms(1)
+    model = toxicity.train(*digest(texts), toxic)
+    unseen = digest(with_two_terms(2)[0])
+    found = model.score(*unseen) >= 0.3
+    assert found[:100].sum() >= 95 and found[100:].sum() <= 50
+    model.factor[:] = 0
+    assert (model.score(*unseen) >= 0.3)[:100].sum() < 50
+
+
 def test_repeated_words_and_lines_are_counted(spark):
     text = "a b c d a b c x\na b c\n\n \na b c\nz" + " w" * 3
     docs = spark.createDataFrame([(1, text, "aa", 0), (2, None, None, 0), (3, "#*$ |é", "aa", 0), (4, text_in("bb", 1), "bb", 0)], SCHEMA)

@@ -13,14 +13,13 @@ from tokenizers import Tokenizer
 from geolake.llm import packing, token_store, tokens
 
 ODD = [None, "", " ", "\n", "  a  b\n\n c \n", "it's 12 o'clock, don't.", "a\xa0b  \xa0 c", "ÅÉß ıİ Σας", "日本語 text", "x" * 5000,
-       "<|endoftext|> a", "café ﬁ ²", "\x1ca\x1fb", "🙂🙂 ok", "\r\n\r\nx", "word " * 3000]
+       "<|endoftext|> a", "see <|endoftext|> here", "b<|endoftext|><|startoftext|>c. <|endoftext|>", "café ﬁ ²", "\x1ca\x1fb", "🙂🙂 ok", "\r\n\r\nx", "word " * 3000]
 
 
 @pytest.mark.parametrize("name", [tokens.BYTE_BPE, tokens.WORD_BPE])
 def test_ids_equal_the_tokenizers(name):
     folder = tokens.tokenizer_folder()
     whole = Tokenizer.from_file(os.path.join(folder, name))
-    whole.encode_special_tokens = True
     got = []
     for ids, size in tokens.text_ids(pa.array(ODD * 2), name, folder):
         got += [part.tolist() for part in np.split(ids, np.cumsum(size)[:-1])]
