@@ -259,3 +259,23 @@ def agency_outcome_report(outcomes: DataFrame, arrivals: DataFrame) -> DataFrame
         F.count(F.when(F.col("state") == "ChecksumFailed", True)).alias("checksum_failed"),
         F.count(F.when(F.col("state") == "IngestionFailed", True)).alias("ingestion_failed"))
     return agg.withColumn("quarantined_share", F.col("checksum_failed") / F.col("archives"))
+
+
+def delivery_gaps(outcomes: DataFrame) -> DataFrame:
+    """Days for which an agency has no pings in the curated data, with what became of
+    the archives it announced for them.
+
+    Agency and day come from the archive's key (``agency/yyyy-mm-dd/...``); keys without
+    a real date are left out. Every agency is checked for every day from the first to
+    the last that any agency has an archive for.
+    """
+    parts = [F.regexp_extract("key", "^([^/]*)/([0-9]{4}-[0-9]{2}-[0-9]{2})/", i) for i in (1, 2)]
+    fed = outcomes.select(parts[0].alias("agency"), F.try_to_date(parts[1], "yyyy-MM-dd").alias("feed_date"), "state", "ping_count").where(
+        "feed_date is not null")
+    days = fed.groupBy("agency", "feed_date").agg(
+        F.count("*").alias("announced"), F.count_if(F.col("state") == "ChecksumFailed").alias("checksum_failed"),
+        F.count_if(F.col("state") == "IngestionFailed").alias("ingestion_failed"),
+        F.count_if((F.col("state") == "IngestionSucceeded") & (F.col("ping_count") > 0)).alias("delivered")).checkpoint(eager=True)
+    first, last = days.agg(F.min("feed_date"), F.max("feed_date")).first()
+    calendar = days.select("agency").distinct().withColumn("feed_date", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))))
+    return calendar.join(days, ["agency", "feed_date"], "left").na.fill(0).where("delivered = 0").drop("delivered")

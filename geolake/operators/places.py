@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geolake.functions.coords import EARTH_RADIUS_M, haversine_m, round_coordinate
 from geolake.functions.timeparse import parse_event_time
+from geolake.operators.curation import curate
 from geolake.operators.reports import dedupe_pings
 
 
@@ -127,3 +128,46 @@ def publish_heatmap(pings: DataFrame, precision: int = 3, min_devices: int = 5)
     for part in published[1:]:
         out = out.union(part)
     return out
+
+
+def reidentification_risk(pings: DataFrame, precision: int = 3) -> DataFrame:
+    """How well each device hides among others in curated pings.
+
+    A sighting is a rounded position and UTC hour at which a device was; its crowd is
+    the number of devices seen there in that hour. Someone who knows where a device
+    was can pick it out of the curated pings at each of its ``lone_sightings``, those
+    with a crowd of one. Rows without a usable time or position give no sighting.
+    """
+    spot = ["lat", "lon", "event_date", "event_hour"]
+    seen = curate(pings, precision).where("event_date is not null and abs(lat) < double('infinity') and abs(lon) < double('infinity')")
+    # Stored, so that a place where very many devices were can be split between tasks.
+    sightings = seen.select("device_id", *spot).distinct().checkpoint()
+    crowds = sightings.groupBy(*spot).agg(F.count("device_id").alias("crowd")).checkpoint()
+    return sightings.join(crowds, spot).groupBy("device_id").agg(
+        F.count("*").alias("sightings"), F.count_if(F.col("crowd") == 1).alias("lone_sightings"), F.min("crowd").alias("smallest_crowd"))
+
+
+def congestion_episodes(pings: DataFrame, least_devices: int = 3, share: float = 0.5) -> DataFrame:
+    """Runs of consecutive hours in which an intersection is slower than ``share`` of
+    its usual speed at that time of day.
+
+    An hour is measured if enough devices were there; the usual speed is the median of
+    the intersection's measured hours at the same hour of day. Pings count once each
+    and need a place, a time and a speed that can be. After the hours are added up,
+    only one row per intersection and hour is handled.
+    """
+    hour_us = 3_600_000_000
+    hour = F.floor(F.unix_micros(parse_event_time("event_ts")) / hour_us)
+    kept = dedupe_pings(pings).select("intersection_id", "device_id", "speed_kmh", hour.alias("hour")).where(
+        "intersection_id is not null and hour is not null and speed_kmh >= 0 and speed_kmh < double('infinity')")
+    hours = kept.groupBy("intersection_id", "hour").agg(
+        F.countDistinct("device_id").alias("devices"), F.count("*").alias("n"), F.sum("speed_kmh").alias("total")).where(
+        F.col("devices") >= least_devices).withColumn("of_day", F.pmod("hour", F.lit(24)))
+    speed = F.col("total") / F.col("n")
+    usual = F.percentile(speed, 0.5).over(Window.partitionBy("intersection_id", "of_day"))
+    slow = hours.withColumn("usual", usual).where(speed < share * F.col("usual") - 1e-6)
+    # Hours that follow each other differ from their rank by the same number.
+    run = F.col("hour") - F.row_number().over(Window.partitionBy("intersection_id").orderBy("hour"))
+    return slow.withColumn("run", run).groupBy("intersection_id", "run").agg(
+        F.timestamp_micros(F.min("hour") * hour_us).alias("started_at"), F.count("*").alias("hours"), F.sum("n").alias("pings"),
+        (F.sum("total") / F.sum("n")).alias("mean_speed")).drop("run")

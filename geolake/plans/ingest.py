@@ -439,3 +439,8 @@ def release_quarantined_archives(spark: SparkSession, root: str, out_root: str |
 def agency_outcome_report(spark: SparkSession, root: str) -> DataFrame:
     outcomes = ingest_archives(spark, root)
     return integrity.agency_outcome_report(outcomes, read_table(spark, root, "arrivals"))
+
+
+def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingestion and list the agencies' days without curated pings."""
+    return integrity.delivery_gaps(ingest_archives(spark, root))

@@ -443,3 +443,30 @@ def _coarser_cells(decimals: int) -> str:
 PUBLISHED_CELLS_SQL = "WITH " + ",\n     ".join(_coarser_cells(d) for d in (3, 2, 1, 0)) + "\n" + " UNION ALL\n".join(
     f"SELECT DISTINCT CAST({d} AS INTEGER) AS decimals, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon, ping_count, devices FROM cell{d} WHERE devices >= 5"
     for d in (3, 2, 1, 0))
+
+# Sightings of each device at a rounded position and hour, and how many devices share them.
+LONE_SIGHTINGS_SQL = """
+WITH parsed AS (SELECT *, TRY_CAST(CASE WHEN regexp_full_match(event_ts,
+                  '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?') THEN event_ts END AS TIMESTAMPTZ) AS t FROM pings),
+     seen AS (SELECT DISTINCT device_id, round(CAST(lat AS DECIMAL(18,7)), 3) AS lat, round(CAST(lon AS DECIMAL(18,7)), 3) AS lon,
+                date_trunc('hour', t) AS h FROM parsed WHERE t IS NOT NULL AND isfinite(lat) AND isfinite(lon)),
+     crowded AS (SELECT device_id, count(*) OVER (PARTITION BY lat, lon, h) AS crowd FROM seen)
+SELECT device_id, count(*) AS sightings, count(*) FILTER (WHERE crowd = 1) AS lone_sightings, min(crowd) AS smallest_crowd
+FROM crowded GROUP BY device_id
+"""
+
+# Runs of hours in which an intersection has less than half its usual speed.
+SLOW_HOURS_SQL = """
+WITH kept AS (SELECT DISTINCT ON (ping_id) * FROM pings ORDER BY ping_id, received_at, device_id NULLS FIRST,
+                intersection_id NULLS FIRST, region NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST, event_ts NULLS FIRST, speed_kmh NULLS FIRST),
+     timed AS (SELECT *, date_trunc('hour', TRY_CAST(CASE WHEN regexp_full_match(event_ts,
+                 '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?') THEN event_ts END AS TIMESTAMPTZ)) AS h FROM kept),
+     hours AS (SELECT intersection_id, h, count(*) AS n, avg(speed_kmh) AS speed, sum(speed_kmh) AS total FROM timed
+               WHERE intersection_id IS NOT NULL AND h IS NOT NULL AND speed_kmh >= 0 AND isfinite(speed_kmh)
+               GROUP BY ALL HAVING count(DISTINCT device_id) >= 3),
+     slow AS (SELECT * FROM (SELECT *, median(speed) OVER (PARTITION BY intersection_id, hour(h)) AS usual FROM hours)
+              WHERE speed < usual / 2 - 0.000001),
+     runs AS (SELECT *, h - to_hours(row_number() OVER (PARTITION BY intersection_id ORDER BY h)) AS run FROM slow)
+SELECT intersection_id, min(h) AS started_at, count(*) AS hours, CAST(sum(n) AS BIGINT) AS pings, sum(total) / sum(n) AS mean_speed
+FROM runs GROUP BY intersection_id, run
+"""

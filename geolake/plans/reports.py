@@ -85,6 +85,14 @@ def publish_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return places.publish_heatmap(_pings(spark, root))
 
 
+def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
+    return places.reidentification_risk(_pings(spark, root))
+
+
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return places.congestion_episodes(_pings(spark, root))
+
+
 def cumulative_heatmap(spark: SparkSession, root: str, store: str | None = None,
                        precision: int = 3) -> DataFrame:
     """Merge each UTC receipt day of pings into a stored cumulative heatmap.

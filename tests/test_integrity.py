@@ -205,6 +205,16 @@ def test_members_are_staged_as_files(spark, landing_tables, scratch):
         assert files == {f"staging/landing/staging/z/good/{name}": z.read(name) for name in z.namelist() if not name.endswith("/")}
 
 
+def test_days_without_curated_pings_are_gaps(spark):
+    made = [("a/2026-02-27/x.zip", "IngestionSucceeded", 5), ("a/2026-02-28/x.zip", "ChecksumFailed", None), ("a/2026-02-28/y.zip", "IngestionSucceeded", 0),
+            ("a/2026-03-02/x.zip", "IngestionFailed", None), ("a/2026-03-02/y.zip", "IngestionSucceeded", 1), ("b/2026-03-01/x.zip", "IngestionSucceeded", 1),
+            ("b/2026-02-30/x.zip", "IngestionFailed", None), ("c/2026-03-01.zip", "IngestionFailed", None), ("d", "IngestionFailed", None)]
+    outcomes = spark.createDataFrame(made, "key string, state string, ping_count long")
+    got = [(r.agency, str(r.feed_date)[5:], *r[2:]) for r in integrity.delivery_gaps(outcomes).collect()]
+    assert sorted(got) == [("a", "02-28", 2, 1, 0), ("a", "03-01", 0, 0, 0), ("b", "02-27", 0, 0, 0), ("b", "02-28", 0, 0, 0), ("b", "03-02", 0, 0, 0)]
+    assert integrity.delivery_gaps(outcomes.where("false")).count() == 0
+
+
 class Stopped(Exception):
     pass
 

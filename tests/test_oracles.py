@@ -39,6 +39,8 @@ CASES = [
     (reports.assign_intersections, oracles.NEAREST_INTERSECTIONS_SQL),
     (reports.intersection_flows, oracles.INTERSECTION_FLOWS_SQL),
     (reports.publish_heatmap, oracles.PUBLISHED_CELLS_SQL),
+    (reports.reidentification_risk, oracles.LONE_SIGHTINGS_SQL),
+    (reports.congestion_episodes, oracles.SLOW_HOURS_SQL),
 ]
 
 # Jobs that write a partitioned table and read it back; run on the smallest

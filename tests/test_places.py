@@ -65,3 +65,17 @@ def test_sparse_cells_grow_until_enough_devices_share_one(spark):
     rows += [(-0.0004, 0.0004, "c0")] * 9 + [(10.4, 10.4, "d0"), (None, 1.0, "e"), (float("inf"), 1.0, "e"), (float("nan"), 1.0, "e")]
     got = places.publish_heatmap(spark.createDataFrame(rows, "lat double, lon double, device_id string")).collect()
     assert sorted(map(tuple, got)) == [(1, 50.0, 3.0, 5, 5), (3, 41.455, 2.0, 6, 5)]
+
+
+def test_slow_hours_in_a_row_are_one_episode(spark):
+    """An intersection that is usually at 40 is at 10 from 23:00 to 1:59 on one night, with too few devices at 4:00."""
+    rows, n = [], 0
+    for day in range(1, 6):
+        for hour in range(24):
+            jam = (day, hour) in ((3, 23), (4, 0), (4, 1), (4, 4))
+            for device in range(2 if (day, hour) == (4, 4) else 3):
+                rows.append((n, f"d{device}", "X", "r", 1.0, 2.0, f"2026-03-{day:02}T{hour:02}:30:00Z", T0, 10.0 if jam else 40.0, 0, "k"))
+                n += 1
+    rows += [(n + 1, "d9", "X", "r", 1.0, 2.0, "2026-03-04T00:10:00Z", T0, speed, 0, "k") for speed in (-1.0, None, float("nan"))]
+    got = places.congestion_episodes(spark.createDataFrame(rows, schemas.PINGS)).collect()
+    assert [tuple(r) for r in got] == [("X", datetime(2026, 3, 3, 23), 3, 9, 10.0)]

@@ -52,6 +52,25 @@ def test_tiny_and_huge_values_are_summed_as_by_group_by(spark):
         assert got == {"a": 1e-12, "b": 1e30}
 
 
+def test_hot_keys_partition_is_split_between_tasks(spark):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        # Most rows share one key, and values differ so that they take space.
+        left = spark.range(60_000).selectExpr("if(id % 10 < 9, 0, id) as k", "sha2(string(id), 256) as v").repartition(6)
+        joined = skew.skew_join(left, spark.range(0, 60_000).selectExpr("id as k", "id * 2 as w"), "k")
+        assert joined.agg(F.count("*"), F.sum("w")).first()[:] == (60_000, sum(2 * i for i in range(60_000) if i % 10 == 9))
+        rows = joined.select("k", "w", "v")
+        rows.collect()
+        assert "SortMergeJoin(skew=true)" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_empty_and_missing_regions_stay_apart(spark, scratch):
     from geolake import schemas, sinks
 
