@@ -2,8 +2,9 @@
 
 The model predicts each word's class from the four words before it. The most
 frequent words are classes of their own; rarer ones share a class by their
-ending. It is trained with noise-contrastive estimation on a bounded sample, and
-batched matrix products give normalised class probabilities. A word's share of
+ending. It is trained with noise-contrastive estimation: first on a few texts, then
+every task goes on with all of its texts, and the results are averaged. Batched
+matrix products give normalised class probabilities. A word's share of
 its class comes from exact counts over all training texts, so every word of the
 corpus has its own probability however large the vocabulary grows.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,16 @@ CONTEXT = 4
 FACTORS = 24
 WORD_CLASSES = 255
 ENDING_CLASSES = 255
-# Texts that the network is trained on, chosen by a hash of the id.
-SAMPLE = 2000
+# Texts that the network starts with, chosen by a hash of the id, so that the tasks
+# begin from one sensible point. They then train it on all texts.
+SAMPLE = 1000
 # Words whose counts go to every task; the counts of all others are joined.
 FREQUENT = 1 << 18
 SLOTS = 1 << 21
-NOISE = 256
+NOISE = 64
 BATCH = 2048
+# Words that a training step looks at.
+STEP = 1024
 EPOCHS = 3
 END, OTHER = 0, 1
 
@@ -159,46 +164,66 @@ class Network:
         return out
 
 
-def train(classes: np.ndarray, before: np.ndarray, share: np.ndarray, epochs: int = EPOCHS) -> Network:
-    """Noise-contrastive estimation with AdaGrad. Noise is drawn by ``share``,
-    the classes' shares of all words, once for each batch."""
-    rng = np.random.default_rng(0)
-    size = len(share)
-    share = np.maximum(share, 1e-9) / np.maximum(share, 1e-9).sum()
-    net = Network(rng.normal(0, 0.1, (size, FACTORS)).astype(np.float32), np.ones((CONTEXT, FACTORS), np.float32),
-                  rng.normal(0, 0.1, (size, FACTORS)).astype(np.float32), np.log(share).astype(np.float32))
-    past = {name: np.full_like(getattr(net, name), 1e-3) for name in ("word", "scale", "target", "bias")}
+    def copy(self) -> Network:
+        return Network(*(value.copy() for value in vars(self).values()))
 
-    def step(name: str, slope: np.ndarray) -> None:
-        past[name] += slope ** 2
-        value = getattr(net, name)
-        value -= 0.1 * slope / np.sqrt(past[name])
 
-    for _ in range(epochs):
+def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum the rows of ``values`` that belong to the same of ``size`` classes."""
+    n = values.shape[1]
+    return np.bincount((at[:, None] * n + np.arange(n)).ravel(), values.ravel(), size * n).reshape(size, n).astype(np.float32)
+
+
+class Trainer:
+    """Noise-contrastive estimation with AdaGrad. Noise is drawn by ``share``, the
+    classes' shares of all words, once for each batch."""
+
+    def __init__(self, share: np.ndarray) -> None:
+        rng = np.random.default_rng(0)
+        size = len(share)
+        self.share = np.maximum(share, 1e-9) / np.maximum(share, 1e-9).sum()
+        self.net = Network(rng.normal(0, 0.1, (size, FACTORS)).astype(np.float32), np.ones((CONTEXT, FACTORS), np.float32),
+                           rng.normal(0, 0.1, (size, FACTORS)).astype(np.float32), np.log(self.share).astype(np.float32))
+        self.past = Network(*(np.full_like(value, 1e-3) for value in vars(self.net).values()))
+
+    def learn(self, classes: np.ndarray, before: np.ndarray, rng: np.random.Generator) -> None:
+        """Go once through words (their classes, and those of the words before each) in random order."""
+        net, size = self.net, len(self.share)
+        chance = np.log(NOISE * self.share).astype(np.float32)
         order = rng.permutation(len(classes))
-        for at in np.split(order, range(BATCH, len(order), BATCH)):
+        for at in np.split(order, range(STEP, len(order), STEP)):
             if not len(at):
                 continue
             near, right = before[:, at], classes[at]
-            vectors = [net.word[near[k]] for k in range(CONTEXT)]
-            context = sum(v * net.scale[k] for k, v in enumerate(vectors))
-            noise = rng.choice(size, NOISE, p=share)
-            real = (context * net.target[right]).sum(axis=1) + net.bias[right] - np.log(NOISE * share[right])
-            false = context @ net.target[noise].T + net.bias[noise] - np.log(NOISE * share[noise])
+            placed = net.word * net.scale[:, None]
+            context = sum(placed[k][near[k]] for k in range(CONTEXT))
+            noise = rng.choice(size, NOISE, p=self.share)
+            real = np.einsum("ij,ij->i", context, net.target[right]) + (net.bias - chance)[right]
+            false = context @ net.target[noise].T
+            false += (net.bias - chance)[noise]
             real = -1 / (1 + np.exp(np.clip(real, -30, 30))) / len(at)
-            false = 1 / (1 + np.exp(-np.clip(false, -30, 30))) / len(at)
+            np.exp(np.clip(-false, -30, 30, out=false), out=false)
+            false += 1
+            np.divide(1 / len(at), false, out=false)
             back = real[:, None] * net.target[right] + false @ net.target[noise]
-            target, bias, word = np.zeros_like(net.target), np.zeros_like(net.bias), np.zeros_like(net.word)
-            np.add.at(target, right, real[:, None] * context)
-            np.add.at(target, noise, false.T @ context)
-            np.add.at(bias, right, real)
-            np.add.at(bias, noise, false.sum(axis=0))
-            scale = np.stack([(back * v).sum(axis=0) for v in vectors])
-            for k in range(CONTEXT):
-                np.add.at(word, near[k], back * net.scale[k])
-            for name, slope in (("target", target), ("bias", bias), ("scale", scale), ("word", word)):
-                step(name, slope)
-    return net
+            # What flows back to each class from every distance.
+            flow = np.stack([_sums(near[k], back, size) for k in range(CONTEXT)])
+            slopes = Network((flow * net.scale[:, None]).sum(axis=0), (flow * net.word).sum(axis=1),
+                             _sums(right, real[:, None] * context, size) + _sums(noise, false.T @ context, size),
+                             (np.bincount(right, real, size) + np.bincount(noise, false.sum(axis=0), size)).astype(np.float32))
+            for name, slope in vars(slopes).items():
+                past = getattr(self.past, name)
+                past += slope ** 2
+                value = getattr(net, name)
+                value -= 0.1 * slope / np.sqrt(past)
+
+
+def train(classes: np.ndarray, before: np.ndarray, share: np.ndarray, epochs: int = EPOCHS) -> Trainer:
+    """A first network from words that fit the memory of one process."""
+    trainer, rng = Trainer(share), np.random.default_rng(0)
+    for _ in range(epochs):
+        trainer.learn(classes, before, rng)
+    return trainer
 
 
 @dataclass
@@ -208,8 +233,54 @@ class LanguageModel:
     network: Network
 
 
+def _classified(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Classes of the words of each block of texts, and of the words before them."""
+    for block in blocks(texts):
+        words = split_words(*flat(block))
+        yield with_ends(vocabulary.classify(words, hash_runs(words.data, words.start, words.end)), words.first)
+
+
+def learn_from_all(texts: DataFrame, vocabulary: Vocabulary, start: Trainer) -> Network:
+    """Train on all texts, each task on its own from the same start, and average the
+    networks. A class counts in each as much as the task met it, so words that only a
+    few tasks have are not watered down by the others."""
+    size = vocabulary.classes
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(start.share)
+        trainer.net, trainer.past = start.net.copy(), start.past.copy()
+        task = TaskContext.get().partitionId()
+        rng, met = np.random.default_rng(task), np.zeros(size)
+        for batch in batches:
+            for classes, before in _classified(batch.column(0), vocabulary):
+                trainer.learn(classes, before, rng)
+                met += np.bincount(classes, minlength=size)
+        if met.any():
+            net, weight = trainer.net, met + met.sum() * 1e-4
+            sums = np.concatenate([(np.column_stack([net.word, net.target, net.bias, np.ones(size)]) * weight[:, None]).ravel(),
+                                   net.scale.ravel() * met.sum(), [met.sum()]])
+            yield pa.RecordBatch.from_arrays([pa.array([task]), pa.array([sums.astype(np.float32).tobytes()])], names=["task", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(sums, np.float32).astype(np.float64) for batch in batches for sums in batch.column("sums").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], names=["sums"])
+
+    # Added up in about as many groups as each has networks, so neither a task nor the driver gets them all.
+    trained = stored(texts.mapInArrow(learn, "task long, sums binary"), "networks")
+    groups = isqrt(trained.count()) + 1
+    rows = trained.groupBy(F.col("task") % groups).applyInArrow(add, "sums binary").collect()
+    if not rows:
+        return start.net
+    total = sum(np.frombuffer(r[0], np.float32).astype(np.float64) for r in rows)
+    each = total[:size * (2 * FACTORS + 2)].reshape(size, -1)
+    each = (each[:, :-1] / np.maximum(each[:, -1:], 1e-9)).astype(np.float32)
+    scale = (total[size * (2 * FACTORS + 2):-1] / total[-1]).astype(np.float32).reshape(CONTEXT, FACTORS)
+    return Network(each[:, :FACTORS].copy(), scale, each[:, FACTORS:-1].copy(), each[:, -1].copy())
+
+
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> LanguageModel:
-    """Count all documents and train the network on at most ``sample`` of them."""
+    """Count the words of all documents and train the network on all of them,
+    beginning with ``sample`` ones."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counts = count_words(texts.select("text"))
     vocabulary = Vocabulary(counts)
@@ -217,16 +288,14 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample:
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                words = split_words(*flat(block))
-                classes = vocabulary.classify(words, hash_runs(words.data, words.start, words.end))
-                out, before = with_ends(classes, words.first)
-                yield pa.RecordBatch.from_arrays([pa.array([x.astype("<i2").tobytes()]) for x in (out, before)], names=["classes", "before"])
+            for found in _classified(batch.column(0), vocabulary):
+                yield pa.RecordBatch.from_arrays([pa.array([x.astype("<i2").tobytes()]) for x in found], names=["classes", "before"])
 
     rows = texts.join(F.broadcast(chosen), "id", "left_semi").select("text").mapInArrow(classify, "classes binary, before binary").collect()
     classes = np.concatenate([np.zeros(0, "<i2"), *(np.frombuffer(r[0], "<i2") for r in rows)]).astype(np.int64)
     before = np.concatenate([np.zeros((CONTEXT, 0), "<i2"), *(np.frombuffer(r[1], "<i2").reshape(CONTEXT, -1) for r in rows)], axis=1)
-    return LanguageModel(counts, vocabulary, train(classes, before.astype(np.int64), vocabulary.times_of))
+    start = train(classes, before.astype(np.int64), vocabulary.times_of)
+    return LanguageModel(counts, vocabulary, learn_from_all(texts.select("text"), vocabulary, start))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

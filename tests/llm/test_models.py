@@ -45,10 +45,25 @@ def test_base_score_is_exact_and_context_helps(spark, monkeypatch):
     assert gain > 0
 
 
+def test_rare_kinds_of_text_teach_the_network_too(spark, monkeypatch):
+    """One text in fifty counts upwards; none of the few that the network starts with does."""
+    counting = [" ".join(f"n{(seed + i) % 12}" for i in range(80)) for seed in range(60)]
+    made = [(i, counting[i // 50] if i % 50 == 0 else text_in("aa", i), None, 0) for i in range(2000)]
+    docs = spark.createDataFrame(made, SCHEMA).repartition(4).persist()
+    unseen = spark.createDataFrame([(i, t, None, 0) for i, t in enumerate(counting[40:])], SCHEMA)
+
+    def total(model):
+        return sum(r["score"] for r in language_model.score_documents(unseen, model).collect())
+
+    learned = total(language_model.fit(docs, sample=20))
+    monkeypatch.setattr(language_model, "learn_from_all", lambda texts, vocabulary, start: start.net)
+    assert learned > total(language_model.fit(docs, sample=20))
+
+
 def test_network_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
     classes, before = rng.integers(0, 9, 500), rng.integers(0, 9, (language_model.CONTEXT, 500))
-    net = language_model.train(classes, before, np.bincount(classes, minlength=9).astype(float))
+    net = language_model.train(classes, before, np.bincount(classes, minlength=9).astype(float)).net
     each = [np.exp(net.log_probability(np.full(500, c), before)) for c in range(9)]
     assert np.allclose(sum(each), 1, atol=1e-5)
 
