@@ -33,6 +33,8 @@ ANSWER = 0.6
 LEAST_WORDS = 8
 # Passages searched for at once; a larger benchmark is searched in such blocks.
 BLOCK = 2000
+# Windows compared with all passages at once.
+WINDOWS = 1 << 12
 # Weight of a term that every document has. A passage stays findable however
 # many documents hold it, and with it all its words.
 LEAST_TERM = 0.1
@@ -201,10 +203,13 @@ def _candidates(passages: Passages, hashed: np.ndarray, first: np.ndarray) -> It
     found = []
     for size in np.unique(passages.steps):
         own = np.flatnonzero(passages.steps == size)
-        window = (total[np.minimum(begin + size, last)] - total[:-1]).astype(np.float32)
-        near = window @ passages.latent[own].T
-        at, item = np.nonzero(near >= LEAST_WEIGHT * passages.length[own])
-        found.append((at, own[item], near[at, item] / np.maximum(np.linalg.norm(window[at], axis=1), 1e-9)))
+        # Some windows at a time, so that a long text needs no more memory for them than a short one.
+        for a in range(0, len(begin), WINDOWS):
+            some = slice(a, a + WINDOWS)
+            window = (total[np.minimum(begin[some] + size, last[some])] - total[:-1][some]).astype(np.float32)
+            near = window @ passages.latent[own].T
+            at, item = np.nonzero(near >= LEAST_WEIGHT * passages.length[own])
+            found.append((at + a, own[item], near[at, item] / np.maximum(np.linalg.norm(window[at], axis=1), 1e-9)))
     at, item, cosine = (np.concatenate(x) for x in zip(*found, strict=True))
     text = np.searchsorted(base, at, side="right") - 1
     order = np.lexsort((-cosine, item, text))

@@ -66,7 +66,8 @@ def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that lose sentences because an earlier one has them too."""
     found = spans.find_repeats(read_table(spark, root, "documents"))
-    return found.groupBy("doc_id").agg(F.count("*").alias("repeated_runs"), F.min("first_doc_id").alias("first_doc_id"))
+    return found.groupBy("doc_id").agg(F.count("*").alias("repeated_runs"), F.min("first_doc_id").alias("first_doc_id"),
+                                       F.size(spans.removed_sentences()).alias("removed_sentences"))
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:

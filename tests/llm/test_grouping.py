@@ -72,6 +72,15 @@ def test_repeated_passages_go_everywhere_but_first(spark):
     assert not any(s in cleaned[2] for s in left) and cleaned[2].startswith(prose(13)) and cleaned[2].endswith(prose(14))
 
 
+def test_ids_with_several_texts_lose_only_what_repeats(spark):
+    shared, own = prose(10, 8), prose(16)
+    rows = [(1, shared, 0, "a"), (2, f"{prose(17)} {shared}", 0, "b"), (2, own, 0, "c"), (2, own, 0, "c"), (3, None, 0, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, run int, _repeated string")
+    left = {r["_repeated"]: r["text"] for r in spans.remove_repeats(docs).collect()}
+    assert left.keys() == set("abcd") and left["a"] == shared and left["c"] == own and left["d"] is None
+    assert left["b"].startswith(prose(17)) and len(left["b"]) < len(prose(17)) + len(shared) / 2
+
+
 def test_leaks_are_found_whole_and_paraphrased(spark):
     items = [(i, prose(20 + i, 4)) for i in range(12)] + [(90, None), (91, "too short")]
     changed = items[1][1].split()
