@@ -24,9 +24,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    groups = simhash.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate documents, keep the one with the smallest id; of several rows with that id, one."""
+    groups = stored(simhash.group_near_duplicates(docs), "groups")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Ids are rarely repeated, so only those that are have their texts sorted out.
+    twice = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if twice.isEmpty():
+        return kept
+    return kept.join(twice, "doc_id", "left_anti").unionByName(kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
