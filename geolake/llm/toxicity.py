@@ -95,16 +95,16 @@ def _toxic_pairs(model: Machine, term: np.ndarray, count: np.ndarray, label: np.
     makes of each, and by how much (in log odds) for every two of them."""
     place = np.full(len(model.weight), -1)
     place[eager] = np.arange(len(eager))
-    score = model.score(term, count)
     both, toxic, expected, spread = np.zeros((4, len(eager), len(eager)), np.float32)
     first = np.append(0, np.cumsum(count))
     for begin in range(0, len(label), 2000):
         texts = slice(begin, begin + 2000)
-        held = place[term[first[begin]:first[min(begin + 2000, len(label))]]]
+        here = term[first[begin]:first[min(begin + 2000, len(label))]]
+        held, score = place[here], model.score(here, count[texts])
         row = np.repeat(np.arange(len(count[texts])), count[texts])
         present = np.zeros((len(count[texts]), len(eager)), np.float32)
         present[row[held >= 0], held[held >= 0]] = 1
-        for total, each in ((both, None), (toxic, label[texts]), (expected, score[texts]), (spread, score[texts] * (1 - score[texts]))):
+        for total, each in ((both, None), (toxic, label[texts]), (expected, score), (spread, score * (1 - score))):
             total += present.T @ (present if each is None else present * each[:, None].astype(np.float32))
     clear = (toxic - expected > LEAST_PAIR_Z * np.sqrt(spread + 1)) & (toxic >= 10)
     np.fill_diagonal(clear, False)
