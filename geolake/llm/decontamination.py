@@ -5,7 +5,8 @@ documents. A randomised singular value decomposition, summed on the executors,
 gives a small latent space; windows of a document, about as long as a passage,
 that hold much of its weight there are candidates. The longest common
 subsequence of words then confirms them, and a looser match counts only if the
-passage's answer is there as well, which catches paraphrases.
+passage's answer is there as well, which catches paraphrases. Passages too short
+for that must stand in the document word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from geolake.llm.text import blocks, flat, hash_runs, row_of, split_words
+from geolake.llm.text import SPACE, blocks, flat, hash_runs, row_of, split_words
 
 FACTORS = 128
 STEP = 16
@@ -29,12 +30,17 @@ LEAST_WEIGHT = 0.5
 SURE = 0.8
 PARAPHRASE = 0.6
 ANSWER = 0.6
-# Shorter passages can't be told from chance.
+# Shorter passages must stand in a text word for word, and those too short to be
+# told from chance must be the whole text.
 LEAST_WORDS = 8
+LEAST_PHRASE = 4
 # Passages searched for at once; a larger benchmark is searched in such blocks.
 BLOCK = 2000
 # Windows compared with all passages at once.
 WINDOWS = 1 << 12
+# Bytes of one text that are split into words at once, and words searched at once.
+PIECE = 4 << 20
+PART = 1 << 19
 # Weight of a term that every document has. A passage stays findable however
 # many documents hold it, and with it all its words.
 LEAST_TERM = 0.1
@@ -50,8 +56,29 @@ def window_steps(words: int) -> int:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(*flat(texts))
-    return hash_runs(words.data, words.start, words.end), words.first
+    """The hash of every word, and for every text the index of its first word."""
+    data, offsets = flat(texts)
+    if len(texts) > 1 or len(data) <= PIECE:
+        words = split_words(data, offsets)
+        return hash_runs(words.data, words.start, words.end), words.first
+    found, begin = [], 0
+    while begin < len(data):
+        end = begin + PIECE
+        while end < len(data) and not SPACE[data[end]]:
+            end += 1
+        words = split_words(data[begin:end], np.array([0, len(data[begin:end])]))
+        found.append(hash_runs(words.data, words.start, words.end))
+        begin = end
+    hashed = np.concatenate(found)
+    return hashed, np.array([0, len(hashed)])
+
+
+def phrase_hashes(hashed: np.ndarray, words: int) -> np.ndarray:
+    """A hash of every run of so many words."""
+    out = np.zeros(max(0, len(hashed) - words + 1), np.uint64)
+    for k in range(words):
+        out = (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashed[k:k + len(out)]
+    return out
 
 
 def answer_of(text: str) -> str:
@@ -101,6 +128,45 @@ class Passages:
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+@dataclass
+class Phrases:
+    """Short passages by their number of words: sorted hashes and their items."""
+
+    found: dict[int, tuple[np.ndarray, list]]
+
+    def matches(self, hashed: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str]]:
+        """Text and item of every short passage in the texts."""
+        row = row_of(first)
+        for words, (known, items) in self.found.items():
+            run = phrase_hashes(hashed, words)
+            near = np.minimum(np.searchsorted(known, run), len(known) - 1)
+            at = np.flatnonzero(known[near] == run)
+            at = at[row[at] == row[at + words - 1]]
+            if words < LEAST_PHRASE:
+                at = at[np.diff(first)[row[at]] == words]
+            for text, item in sorted(set(zip(row[at].tolist(), near[at].tolist(), strict=True))):
+                for name in items[item]:
+                    yield text, name
+
+
+def _phrases(rows: list) -> Phrases:
+    """Look-up tables of the short passages among some rows (item, text)."""
+    grouped: dict[int, dict[int, list]] = {}
+    for r in rows:
+        hashed = word_hashes(pa.array([r.text], pa.large_string()))[0]
+        if len(hashed):
+            grouped.setdefault(len(hashed), {}).setdefault(int(phrase_hashes(hashed, len(hashed))[0]), []).append(str(r.item))
+    return Phrases({words: (np.array(sorted(own), np.uint64), [own[h] for h in sorted(own)]) for words, own in grouped.items()})
+
+
+@dataclass
+class Model:
+    """What documents are searched for: long passages in blocks, and short ones."""
+
+    blocks: list[Passages]
+    phrases: Phrases
+
+
 def _term_weights(docs: DataFrame, passages: Passages) -> np.ndarray:
     """Inverse document frequency of the benchmark's terms over all documents."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,30 +208,34 @@ def _latent_basis(items: DataFrame, passages: Passages, factors: int) -> np.ndar
 
 
 def fit(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-        item_text_col: str = "text", factors: int = FACTORS) -> list[Passages]:
-    """A latent space for each block of at most about ``BLOCK`` passages.
-
-    Passages that are null or under ``LEAST_WORDS`` words are left out.
+        item_text_col: str = "text", factors: int = FACTORS) -> Model:
+    """A latent space for each block of at most about ``BLOCK`` passages, and the
+    passages under ``LEAST_WORDS`` words. The documents are read once, however many
+    passages there are. Null passages and those without a word are left out.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     parts = max(1, -(-items.count() // BLOCK))
-    out = []
+    short, out = [], []
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
-        rows = [r for r in own.orderBy("item", "text").collect() if len(r.text.split()) >= LEAST_WORDS]
-        if not rows:
-            continue
+        rows = own.orderBy("item", "text").collect()
         hashed = [word_hashes(pa.array([r.text], pa.large_string()))[0] for r in rows]
-        answers = [word_hashes(pa.array([answer_of(r.text)], pa.large_string()))[0] for r in rows]
-        found = Passages([r.item for r in rows], hashed, answers, np.unique(np.concatenate(hashed)))
-        found.weight = _term_weights(docs.select(text_col), found)
-        found.basis = _latent_basis(own, found, min(factors, len(rows), len(found.term)))
-        latent = found.matrix(hashed) @ found.basis
+        short += [r for r, h in zip(rows, hashed, strict=True) if len(h) < LEAST_WORDS]
+        rows, hashed = [r for r, h in zip(rows, hashed, strict=True) if len(h) >= LEAST_WORDS], [h for h in hashed if len(h) >= LEAST_WORDS]
+        if rows:
+            answers = [word_hashes(pa.array([answer_of(r.text)], pa.large_string()))[0] for r in rows]
+            out.append((own, Passages([r.item for r in rows], hashed, answers, np.unique(np.concatenate(hashed)))))
+    if out:
+        every = Passages([], [], [], np.unique(np.concatenate([found.term for _, found in out])))
+        weight = _term_weights(docs.select(text_col), every)
+    for own, found in out:
+        found.weight = weight[every.find(found.term)]
+        found.basis = _latent_basis(own, found, min(factors, len(found.item), len(found.term)))
+        latent = found.matrix(found.words) @ found.basis
         share = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
         found.latent = latent / share[:, None]
-        found.length = share * [np.sqrt((found.weight[found.find(h)] ** 2).sum()) for h in hashed]
-        out.append(found)
-    return out
+        found.length = share * [np.sqrt((found.weight[found.find(h)] ** 2).sum()) for h in found.words]
+    return Model([found for _, found in out], _phrases(short))
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -217,7 +287,36 @@ def _candidates(passages: Passages, hashed: np.ndarray, first: np.ndarray) -> It
     yield from zip(*(x[order].tolist() for x in (text, item, word, cosine)), strict=True)
 
 
-def leaks(text: Column, model: list[Passages]) -> Column:
+def _parts(passages: Passages, hashed: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """The same, with a very long text searched in parts that overlap by a window."""
+    if len(first) > 2 or len(hashed) <= PART:
+        yield from _candidates(passages, hashed, first)
+        return
+    for begin in range(0, len(hashed), PART):
+        part = hashed[begin:begin + PART + STEP * int(passages.steps.max())]
+        for row, item, word, near in _candidates(passages, part, np.array([0, len(part)])):
+            yield row, item, begin + word, near
+
+
+def _confirmed(passages: Passages, hashed: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, dict]]:
+    """Text and description of every passage whose words a candidate holds."""
+    searched: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for row, item, word, near in _parts(passages, hashed, first):
+        own, answer = passages.words[item], passages.answer[item]
+        ranges = searched.setdefault((row, item), [])
+        end = min(first[row + 1], word + passages.steps[item] * STEP)
+        if any(a <= word and end <= b for a, b in ranges):
+            continue
+        ranges.append((max(first[row], word - len(own)), min(first[row + 1], end + len(own))))
+        region = hashed[slice(*ranges[-1])]
+        overlap = common_words(own, region) / len(own)
+        answered = common_words(answer, region) / max(1, len(answer))
+        if overlap >= SURE or overlap >= PARAPHRASE and answered >= ANSWER:
+            ranges[:] = [(first[row], first[row + 1])]
+            yield row, {"item": str(passages.item[item]), "cosine": near, "overlap": overlap, "answer": answered}
+
+
+def leaks(text: Column, model: Model) -> Column:
     """The benchmark passages in a text, as an array of structs: item (as text),
     cosine, overlap (share of its words found in order) and answer (the same
     for its answer). Null and empty texts have none, as has every text if there
@@ -229,22 +328,11 @@ def leaks(text: Column, model: list[Passages]) -> Column:
         for block in blocks(texts, limit=1 << 20):
             found: list[list] = [[] for _ in range(len(block))]
             hashed, first = word_hashes(block)
-            for passages in model:
-                pair, searched = None, []
-                for row, item, word, near in _candidates(passages, hashed, first):
-                    own, answer = passages.words[item], passages.answer[item]
-                    if pair != (row, item):
-                        pair, searched = (row, item), []
-                    end = min(first[row + 1], word + passages.steps[item] * STEP)
-                    if any(a <= word and end <= b for a, b in searched):
-                        continue
-                    searched.append((max(first[row], word - len(own)), min(first[row + 1], end + len(own))))
-                    region = hashed[slice(*searched[-1])]
-                    overlap = common_words(own, region) / len(own)
-                    answered = common_words(answer, region) / max(1, len(answer))
-                    if overlap >= SURE or overlap >= PARAPHRASE and answered >= ANSWER:
-                        found[row].append({"item": str(passages.item[item]), "cosine": near, "overlap": overlap, "answer": answered})
-                        searched = [(first[row], first[row + 1])]
+            for passages in model.blocks:
+                for row, leak in _confirmed(passages, hashed, first):
+                    found[row].append(leak)
+            for row, item in model.phrases.matches(hashed, first):
+                found[row].append({"item": item, "cosine": 1.0, "overlap": 1.0, "answer": 1.0})
             out += found
         return pa.array(out, pa.list_(kind))
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 
 from geolake.llm import components, decontamination, simhash, spans
+from geolake.llm.text import blocks
 
 SCHEMA = "doc_id long, text string, run int"
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "nu") for b in ("ta", "re", "so", "vi") for c in ("", "n", "s")]
@@ -113,6 +114,24 @@ def test_passages_of_any_length_are_found(spark):
     assert found_leaks(spark, texts + [f"plain filler {i}" for i in range(300)], items) == {i: [str(i)] for i, _ in items}
 
 
+def test_short_passages_are_found_word_for_word(spark):
+    items = [(0, "Five small words stand here"), (1, "two words"), (2, " "), (3, "five  SMALL words stand here")]
+    texts = ["so five small words\nstand here too", "five small words stand", "here two words are", "Two words", "", "five small", "words stand here"]
+    assert found_leaks(spark, texts, items) == {0: ["0", "3"], 3: ["1"]}
+
+
+def test_large_benchmarks_and_long_texts_are_searched_in_parts(spark, monkeypatch):
+    items = [(i, prose(80 + i, 3 + i)) for i in range(12)]
+    texts = [" ".join(prose(600 + 20 * k + i, 5) + " " + text for i, text in items) for k in range(2)] + [prose(700, 9), "a" * 3000, None]
+    whole = found_leaks(spark, texts, items)
+    assert {k: sorted(v, key=int) for k, v in whole.items()} == {k: [str(i) for i, _ in items] for k in range(2)}
+    for name, value in (("BLOCK", 4), ("PIECE", 500), ("PART", 64)):
+        monkeypatch.setattr(decontamination, name, value)
+    # Read one at a time, so that each counts as a long text.
+    monkeypatch.setattr(decontamination, "blocks", lambda texts, limit=0, rows=0: blocks(texts, limit=1))
+    assert {k: sorted(v) for k, v in found_leaks(spark, texts, items).items()} == {k: sorted(v) for k, v in whole.items()}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(30):
