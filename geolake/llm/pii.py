@@ -23,6 +23,9 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 3000
 ROUNDS = 12
 SURE = 0.9
+# Features that say what a word is by its own form: '@', a right check digit, the
+# parts of an address, a leading '+'.
+MARKS = [1, 6, 7, 8]
 
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -75,9 +78,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Graph:
-    """The words of a text with a digit or '@': positions, features, labels (0
-    is none, then the kinds), whether a pattern fixed the label, and links of
-    two types, between neighbours and between similar words."""
+    """The words of a text with a digit or '@', and each match of a pattern as one
+    word: positions, features, labels (0 is none, then the kinds), whether a pattern
+    fixed the label, and links of two types, between neighbours and between similar
+    words."""
 
     spans: list[tuple[int, int]]
     features: np.ndarray
@@ -109,10 +113,16 @@ def graph(text: str, found: list[Span]) -> Graph:
         b = a + len(word)
         while k < len(order) and order[k][1] <= a:
             k += 1
+        match = order[k] if k < len(order) and order[k][0] < b else None
+        if match:
+            if spans and spans[-1] == match[:2]:
+                continue
+            a, b = match[:2]
+            word = text[a:b]
         i = len(spans)
         spans.append((a, b))
         features.append(_features(word))
-        label.append(order[k][2] + 1 if k < len(order) and order[k][0] < b else 0)
+        label.append(match[2] + 1 if match else 0)
         if before is not None:
             links.append((before, i))
             similar.append(False)
@@ -157,7 +167,13 @@ class Field:
 
 def train(graphs: list[Graph], steps: int = 300) -> Field:
     """Maximise the pseudo-likelihood of the patterns' labels: each word's label
-    given its features and the labels of the words linked to it."""
+    given its features and the labels of the words linked to it.
+
+    Every word is learned twice, once without the marks that the patterns go by. It
+    then counts as personal data only if it is like a word that has a pattern, so
+    that the links have to tell. A word without a pattern that is like one with a
+    pattern is neither an example nor a neighbour: it may be missed data.
+    """
     kinds = len(KINDS) + 1
     graphs = [g for g in graphs if len(g.spans)]
     field = Field(np.zeros((len(_features("0")), kinds)), np.array([0.5, 2.0]))
@@ -165,11 +181,23 @@ def train(graphs: list[Graph], steps: int = 300) -> Field:
         return field
     features, label = np.concatenate([g.features for g in graphs]), np.concatenate([g.label for g in graphs])
     near = np.zeros((2, len(label), kinds))
+    known = np.ones(len(label), bool)
     base = 0
     for g in graphs:
+        alike = g.links[g.similar]
+        unsure = np.concatenate([alike[g.fixed[alike[:, b]], a] for a, b in ((0, 1), (1, 0))])
+        own = np.ones(len(g.spans), bool)
+        own[unsure[~g.fixed[unsure]]] = False
+        known[base:base + len(own)] = own
         for a, b in ((0, 1), (1, 0)):
-            np.add.at(near, (g.similar.astype(int), g.links[:, a] + base, g.label[g.links[:, b]]), 1)
-        base += len(g.spans)
+            use = own[g.links[:, b]]
+            np.add.at(near, (g.similar[use].astype(int), g.links[use, a] + base, g.label[g.links[use, b]]), 1)
+        base += len(own)
+    features, label, near = features[known], label[known], near[:, known]
+    plain = features.copy()
+    plain[:, MARKS] = 0
+    told = np.where(near[1, :, 1:].any(axis=1), label, 0)
+    features, label, near = np.concatenate([features, plain]), np.concatenate([label, told]), np.tile(near, (1, 2, 1))
     truth = np.eye(kinds)[label]
     for _ in range(steps):
         score = features @ field.weight + np.tensordot(field.same, near, 1)
@@ -206,9 +234,9 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample:
 def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those with what the field adds."""
     found = pattern_spans(text)
-    if not found:
+    g = graph(text, found) if _SUSPECT.search(text) else None
+    if g is None:
         return found, found
-    g = graph(text, found)
     if g.fixed.all() or not g.similar.any():
         return found, found
     chance = field.beliefs(g)

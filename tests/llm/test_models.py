@@ -180,6 +180,26 @@ def test_patterns_and_the_field_find_personal_data():
     assert len(base) == 1 and len(all_found) == 2 and twice[all_found[1][1]:all_found[1][2]] == f"{card} {card}"
 
 
+def test_numbers_that_patterns_miss_are_found_by_likeness():
+    """All numbers and addresses are made up for the test."""
+    rng = random.Random(8)
+
+    def phone() -> str:
+        return f"{rng.randint(11, 99)}{rng.randint(10 ** 9, 10 ** 10 - 1)}"
+
+    def text(number: str, *more: str) -> str:
+        return f"write a{rng.random():.3f}@mail.ex or call +{number[:2]} {number[2:5]} {number[5:]} on day {rng.randint(1, 28)} {' '.join(more)}"
+
+    known = [text(number, f"or +{number}, order {phone()}") for number in (phone() for _ in range(300))]
+    field = pii.train([pii.graph(t, pii.pattern_spans(t)) for t in known])
+    for _ in range(100):
+        number, other = phone(), phone()
+        again = text(number, f"the form says {number}, order {other} and order {other}")
+        base, found = pii.all_spans(again, field)
+        assert [again[a:b] for kind, a, b in found if (kind, a, b) not in base] == [number]
+        assert pii.all_spans(f"order {other} and order {other}, part {number}", field) == ([], [])
+
+
 def test_masking_keeps_other_text(spark):
     docs = spark.createDataFrame([(1, "mail é a@b.cd now", None, 0), (2, None, None, 0), (3, "", None, 0)], SCHEMA)
     masked = docs.select("doc_id", pii.mask_personal_data(F.col("text"), pii.fit(docs))).collect()
