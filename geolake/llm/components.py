@@ -14,7 +14,8 @@ def connected(links: DataFrame) -> DataFrame:
     ``links`` has two long columns, a and b. Returns (node, root) for every
     node of a link. Alternates large-star and small-star steps, which hang
     nodes under ever smaller neighbours until only stars are left; the links
-    never outgrow the first ones and no step holds a component in one place.
+    never outgrow the first ones and no step holds a component in one place: what is
+    joined to the links is stored first, so that Spark can split a node with very many.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("up"), F.least("a", "b").alias("low"))
                    .where("up > low").distinct(), "links")
@@ -26,9 +27,9 @@ def connected(links: DataFrame) -> DataFrame:
                 edges.select("low", "low").distinct())
         before = state
         both = edges.union(edges.select("low", "up")).toDF("node", "near")
-        least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("root"))
-        large = both.where("near > node").join(least, "node").select(F.col("near").alias("up"), F.col("root").alias("low")).distinct()
-        lowest = large.groupBy("up").agg(F.min("low").alias("root"))
+        least = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("root")), "links")
+        large = stored(both.where("near > node").join(least, "node").select(F.col("near").alias("up"), F.col("root").alias("low")).distinct(), "links")
+        lowest = stored(large.groupBy("up").agg(F.min("low").alias("root")), "links")
         joined = large.join(lowest, "up")
         edges = stored(joined.select(F.explode(F.array(F.struct("up", F.col("root").alias("low")), F.struct(
             F.col("low").alias("up"), F.col("root").alias("low")))).alias("e")).select("e.*").where("up > low").distinct(), "links")
