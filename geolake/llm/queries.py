@@ -64,10 +64,9 @@ def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Documents that lose sentences because an earlier one has them too."""
-    found = spans.find_repeats(read_table(spark, root, "documents"))
-    return found.groupBy("doc_id").agg(F.count("*").alias("repeated_runs"), F.min("first_doc_id").alias("first_doc_id"),
-                                       F.size(spans.removed_sentences()).alias("removed_sentences"))
+    """Every document without the sentences that an earlier one has too, and how much it lost."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return spans.remove_repeats(docs, report=True)
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:

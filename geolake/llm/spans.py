@@ -114,10 +114,14 @@ def removed_sentences() -> Column:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_sentences: int = LEAST_SENTENCES,
-                   least_words: int = LEAST_WORDS) -> DataFrame:
-    """The documents without repeated sentences; all rows and columns are kept."""
+                   least_words: int = LEAST_WORDS, report: bool = False) -> DataFrame:
+    """The documents without repeated sentences; all rows and columns are kept.
+
+    With ``report``, three columns tell what each document lost: repeated_runs,
+    removed_sentences (their number) and first_doc_id, the smallest id of a document
+    where one of the runs stays (null if nothing was removed)."""
     found = find_repeats(docs, id_col, text_col, least_sentences, least_words).groupBy("doc_id", "text_hash").agg(
-        removed_sentences().alias("gone"))
+        removed_sentences().alias("gone"), F.count("*").alias("repeated_runs"), F.min("first_doc_id").alias("first_doc_id"))
 
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         out = []
@@ -132,4 +136,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     joined = docs.join(found, (docs[id_col].cast("long") == found["doc_id"]) & (F.xxhash64(docs[text_col]) == found["text_hash"]), "left")
     text = arrow_udf(cut, "string")(docs[text_col], found["gone"])
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    lost = [F.coalesce(found["repeated_runs"], F.lit(0)).alias("repeated_runs"),
+            F.when(found["gone"].isNull(), 0).otherwise(F.size(found["gone"])).alias("removed_sentences"), found["first_doc_id"]]
+    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], *lost * report)

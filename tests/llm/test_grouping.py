@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from geolake.llm import components, decontamination, simhash, spans
+from geolake.llm import components, decontamination, queries, simhash, spans
 from geolake.llm.text import blocks
 
 SCHEMA = "doc_id long, text string, run int"
@@ -73,6 +73,17 @@ def test_repeated_passages_go_everywhere_but_first(spark):
     assert not any(s in cleaned[2] for s in left) and cleaned[2].startswith(prose(13)) and cleaned[2].endswith(prose(14))
 
 
+def test_repeated_passages_are_cut_from_every_document(spark, scratch):
+    passage = prose(10, 8)
+    rows = [(1, f"{prose(11)} {passage}"), (2, f"{prose(13)} {passage}"), (3, prose(15)), (4, None), (5, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in queries.repeated_passages(spark, scratch).collect()}
+    assert {i: r.text for i, r in got.items() if i != 2} == {i: t for i, t in rows if i != 2}
+    assert all((r.repeated_runs, r.removed_sentences, r.first_doc_id) == (0, 0, None) for i, r in got.items() if i != 2)
+    assert got[2].text.startswith(prose(13)) and not any(s in got[2].text for s in passage.split(". ")[1:])
+    assert got[2].repeated_runs >= 1 and got[2].removed_sentences >= 7 and got[2].first_doc_id == 1
+
+
 def test_ids_with_several_texts_lose_only_what_repeats(spark):
     shared, own = prose(10, 8), prose(16)
     rows = [(1, shared, 0, "a"), (2, f"{prose(17)} {shared}", 0, "b"), (2, own, 0, "c"), (2, own, 0, "c"), (3, None, 0, "d")]
