@@ -22,18 +22,19 @@ def plan_writers(df: DataFrame, partition_cols: Sequence[str], rows_per_writer:
     writer tasks: a small directory is written by one task (one file) and a
     hot one by many, in parallel.
 
-    Rows per directory are counted first and joined back; adaptive execution
-    chooses how from the measured size. A row's writer slot is a hash of
+    Rows per directory are counted first. Only the directories that need several
+    writers, at most one for every ``rows_per_writer`` rows, are sent to the tasks,
+    so rows are shuffled once, to their writer. A row's writer slot is a hash of
     ``salt_by`` (or of the whole row), so a retried task gets the same rows.
     """
     cols = list(partition_cols)
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows"))
-    counts = counts.select(*[F.col(c).alias(f"__k_{c}") for c in cols],
-                           F.ceil(F.col("__rows") / F.lit(rows_per_writer)).cast("int").alias("__writers"))
-    cond = [df[c].eqNullSafe(counts[f"__k_{c}"]) for c in cols]
-    joined = df.join(counts, cond, "inner")
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > rows_per_writer)
+    large = counts.select(*[F.col(c).alias(f"__k_{c}") for c in cols],
+                          F.ceil(F.col("__rows") / F.lit(rows_per_writer)).cast("int").alias("__writers"))
+    cond = [df[c].eqNullSafe(large[f"__k_{c}"]) for c in cols]
+    joined = df.join(F.broadcast(large), cond, "left")
     by = [F.col(c) for c in ([salt_by] if isinstance(salt_by, str) else (salt_by or df.columns))]
-    slot = F.pmod(F.xxhash64(*by), F.col("__writers")).cast("int")
+    slot = F.when(F.col("__writers").isNull(), 0).otherwise(F.pmod(F.xxhash64(*by), F.col("__writers")).cast("int"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return joined.select(*[df[c] for c in df.columns], slot.alias("__slot")) \
         .repartition(n, *[F.col(c) for c in cols], F.col("__slot")).drop("__slot")

@@ -61,6 +61,29 @@ def test_compaction_fills_files_and_keeps_rows(spark, rows, scratch):
     assert after == {"harbor": (3, 3000, 1000, True)} | dict.fromkeys(["", None, "007", "a/b=c"], (1, 5, 5, True))
 
 
+@pytest.fixture()
+def unsized(spark):
+    """Spark takes no table for small by itself, as when it can't tell its size."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def row_shuffles(df):
+    """How often the plan deals out rows with a ping id."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    joins = df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+    return plan.count("RepartitionByExpression") + joins
+
+
+def test_planning_writers_moves_rows_once(spark, rows, unsized):
+    planned = sinks.plan_writers(rows, layout.PARTITIONS, 700)
+    assert row_shuffles(planned) == 1
+    same(planned, rows)
+
+
 def test_no_file_is_over_the_cap(spark, rows, scratch):
     sinks.write_curated(rows, f"{scratch}/capped", max_records=700)
     found = layout.file_layout(spark, f"{scratch}/capped", 700).collect()
