@@ -11,6 +11,9 @@ from geolake.session import fresh_location
 
 PARTITIONS = list(schemas.CURATED_PARTITIONS)
 
+# The names of so many files, some 20 MB, may be sent to every task.
+MOST_SENT_FILES = 100_000
+
 
 def cluster_by_location(df: DataFrame, bits: int = 20, partitions: int | None = None) -> DataFrame:
     """Order rows by a Z-order of (lat, lon) within each table partition.
@@ -39,6 +42,29 @@ def write_clustered(df: DataFrame, path: str, bits: int = 20,
      .partitionBy(*PARTITIONS).parquet(path))
 
 
+def file_slots(df: DataFrame, max_records: int = sinks.MAX_RECORDS_PER_FILE) -> DataFrame:
+    """Add ``__slot``, the number of each row's file within its partition, to a curated
+    table as read, so that a partition's rows fill ceil(rows / max_records) files.
+
+    A partition of up to ``max_records`` rows has one slot. In a larger one, a row's
+    slot follows from its place in its file and the number of rows in the partition's
+    files before it, which the scan tells, so no row has to move for it.
+    """
+    # Empty and missing regions share a directory.
+    parts = [F.when(F.col("region") != "", F.col("region")).alias("__region"), *map(F.col, PARTITIONS[1:])]
+    file = F.col("_metadata.file_path").alias("__file")
+    files = df.select(*parts, file).groupBy("__region", *PARTITIONS[1:], "__file").agg(F.count(F.lit(1)).alias("__n"))
+    whole = Window.partitionBy("__region", *PARTITIONS[1:])
+    before = whole.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"), F.sum("__n").over(whole).alias("__rows")) \
+        .where(F.col("__rows") > max_records).drop("__rows").checkpoint(eager=True)
+    if offsets.count() <= MOST_SENT_FILES:
+        offsets = F.broadcast(offsets)
+    placed = df.select("*", file, F.col("_metadata.row_index").alias("__row")).join(offsets, "__file", "left")
+    slot = F.when(F.col("__offset").isNull(), 0).otherwise(F.floor((F.col("__offset") + F.col("__row")) / F.lit(max_records)).cast("int"))
+    return placed.select(*df.columns, slot.alias("__slot"))
+
+
 def compact(spark: SparkSession, source: str, target: str | None = None,
             max_records: int = sinks.MAX_RECORDS_PER_FILE) -> str:
     """Rewrite an appended curated table into ceil(rows / max_records) files
@@ -49,22 +75,11 @@ def compact(spark: SparkSession, source: str, target: str | None = None,
     nothing is ever a mix of both. The old files are left for the caller to
     retire once no reader uses them.
 
-    A row's slot in 0..files-1 follows from its place in its file and the number of
-    rows in the partition's files before it, which the scan tells; so rows are
-    shuffled once, to the one writer of their (partition, slot), which produces one
-    file of at most ``max_records`` rows.
+    Rows are shuffled once, to the one writer of their (partition, slot), which
+    produces one file of at most ``max_records`` rows (see ``file_slots``).
     """
     target = target or fresh_location(spark, "compacted")
-    df = sinks.read_curated(spark, source)
-    # Empty and missing regions share a directory.
-    parts = [F.when(F.col("region") != "", F.col("region")).alias("__region"), *map(F.col, PARTITIONS[1:])]
-    file = F.col("_metadata.file_path").alias("__file")
-    files = df.select(*parts, file).groupBy("__region", *PARTITIONS[1:], "__file").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy("__region", *PARTITIONS[1:]).orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")).checkpoint(eager=True)
-    placed = df.select("*", file, F.col("_metadata.row_index").alias("__row")).join(offsets, "__file")
-    slot = F.floor((F.col("__offset") + F.col("__row")) / F.lit(max_records)).cast("int")
-    laid_out = sinks.mark_empty_regions(placed.select(*df.columns, slot.alias("__slot")))
+    laid_out = sinks.mark_empty_regions(file_slots(sinks.read_curated(spark, source), max_records))
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (laid_out.repartition(writers, F.when(F.col("region") != "", F.col("region")), *PARTITIONS[1:], "__slot")
      .drop("__slot").write.mode("overwrite")

@@ -84,6 +84,14 @@ def test_planning_writers_moves_rows_once(spark, rows, unsized):
     same(planned, rows)
 
 
+def test_finding_slots_moves_no_rows(spark, rows, scratch, unsized):
+    sinks.write_curated(rows, f"{scratch}/table", max_records=700)
+    slots = layout.file_slots(sinks.read_curated(spark, f"{scratch}/table"), 1000)
+    assert row_shuffles(slots) == 0
+    assert {(r.region, r["__slot"]): r["count"] for r in slots.groupBy("region", "__slot").count().collect()} == \
+        {("harbor", i): 1000 for i in range(3)} | {(r, 0): 5 for r in ("", None, "007", "a/b=c")}
+
+
 def test_no_file_is_over_the_cap(spark, rows, scratch):
     sinks.write_curated(rows, f"{scratch}/capped", max_records=700)
     found = layout.file_layout(spark, f"{scratch}/capped", 700).collect()
