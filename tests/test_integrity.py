@@ -298,3 +298,21 @@ def test_batches_of_one_kind_and_one_after_another(spark, scratch):
                                spark.createDataFrame([bad[2]], schemas.MANIFESTS), scratch)
     assert [r["state"] for r in again.collect()] == ["ChecksumFailed"]
     assert spark.read.parquet(loc.ledger).collect() == ledger
+
+
+def test_only_an_interrupted_batch_replaces_curated_partitions(spark, scratch, monkeypatch):
+    made = _archive("day1/good.zip", '{"ping_id": 1, "region": "north"}\n{"ping_id": 2, "region": "south"}')
+    write, replaced = sinks.write_curated, []
+
+    def stop_after_first(*args, replace=True, **options):
+        replaced.append(replace)
+        write(*args, replace=replace, **options)
+        if len(replaced) == 1:
+            raise RuntimeError("stopped after the pings were written")
+
+    monkeypatch.setattr(sinks, "write_curated", stop_after_first)
+    with pytest.raises(RuntimeError, match="stopped after"):
+        _ingest(spark, scratch, made)
+    assert _ingest(spark, scratch, made) == {"day1/good.zip": "IngestionSucceeded"}
+    assert replaced == [False, True]
+    assert sorted(r["ping_id"] for r in spark.read.parquet(ingest_plan.Locations(scratch).curated).collect()) == [1, 2]
